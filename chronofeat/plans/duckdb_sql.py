@@ -133,3 +133,10 @@ SELECT entity_id, CAST(count(*) AS BIGINT) AS n_events,
 FROM stored GROUP BY entity_id
 """
 )
+
+ORACLES: dict[str, str] = {
+    "point_in_time_features": POINT_IN_TIME_FEATURES_SQL,
+    "daily_feature_grid": DAILY_FEATURE_GRID_SQL,
+    "event_reject_summary": EVENT_REJECT_SUMMARY_SQL,
+    "distinct_entities": DISTINCT_ENTITIES_SQL,
+}

@@ -523,3 +523,50 @@ def evaluate_model(spark: SparkSession, data_dir: str, model_version: str | None
     model = _production_row(spark, data_dir) if model_version is None else M.model_row(_registry(spark, data_dir), model_version)
     return TR.evaluate_model(_split_rows(spark, data_dir), model)
 
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into a new store (checkpointed) and return the final store."""
+    from chronofeat.sources.tables import table_path
+    from chronofeat.streaming import jobs as S
+
+    root = workspace(spark, "stream-ingest")
+    store = EventStore(spark, join_path(root, "events"))
+    S.ingest_stream(spark, table_path(data_dir, "entity_events"), store, join_path(root, "_checkpoint"))
+    return store.read()
+
+
+def stream_refresh_online(spark: SparkSession, data_dir: str, now: str | datetime = DEFAULT_NOW) -> DataFrame:
+    """Stream the feed into a store and keep the online cache current; returns the
+    final cache."""
+    from chronofeat.sources.tables import table_path
+    from chronofeat.streaming import jobs as S
+
+    root = workspace(spark, "stream-online")
+    store = EventStore(spark, join_path(root, "events"))
+    online = OnlineStore(spark, join_path(root, "online"))
+    S.refresh_online_stream(
+        spark, table_path(data_dir, "entity_events"), store, online, _online(spark, data_dir), utc(now),
+        join_path(root, "_checkpoint"),
+    )
+    return online.read()
+
+
+def stream_score_requests(spark: SparkSession, data_dir: str, now: str | datetime = DEFAULT_NOW) -> DataFrame:
+    """Stream the request table through the request scorer; returns all answers."""
+    from chronofeat.sources.tables import table_path
+    from chronofeat.streaming import jobs as S
+
+    root = workspace(spark, "stream-requests")
+    store = EventStore(spark, join_path(root, "events"))
+    PL.ingest(store, _raw(spark, data_dir))
+    prod = M.production_version(_promotions(spark, data_dir), _registry(spark, data_dir))
+    out = join_path(root, "answers")
+    S.score_requests_stream(
+        spark, table_path(data_dir, "score_requests"), store.read(), _online(spark, data_dir),
+        _registry(spark, data_dir), prod, utc(now), out, join_path(root, "_checkpoint"),
+    )
+    return S.read_answers(spark, out)
