@@ -39,6 +39,11 @@ NORMALIZED_COLUMNS = [
     "reject_reason",
 ]
 
+QUARANTINE_ROWS_TYPE = (
+    "array<struct<event_id:string,entity_id:string,event_type:string,occurred_at:timestamp,"
+    "ingested_at:timestamp,payload:string,reject_reason:string>>"
+)
+
 STORED_COLUMNS = [
     "event_id",
     "entity_id",
@@ -102,21 +107,33 @@ def normalize_events(raw: DataFrame) -> DataFrame:
 
 
 def quarantined_events(raw: DataFrame) -> DataFrame:
-    """Rejected raw rows, unchanged, with the reason; repeats kept."""
+    """Rejected raw rows, unchanged, with the reason; repeats kept.
+
+    Rows are selected with a generator (an empty array for accepted rows) rather
+    than a filter: a filter on the reason would be pushed below the projection and
+    re-run the JSON parse once per reference to the parsed payload.
+    """
     df = _with_validation(raw)
-    return df.where(F.col("reject_reason").isNotNull()).select(*RAW_COLUMNS, "reject_reason")
+    cols = [*RAW_COLUMNS, "reject_reason"]
+    picked = F.when(F.col("reject_reason").isNotNull(), F.array(F.struct(*cols))).otherwise(
+        F.array().cast(QUARANTINE_ROWS_TYPE)
+    )
+    return df.select(F.explode(picked).alias("_q")).select("_q.*")
 
 
 def event_reject_summary(raw: DataFrame) -> DataFrame:
-    """Raw row counts per validation outcome ('accepted' for valid rows)."""
+    """Raw row counts per validation outcome ('accepted' for valid rows).
+
+    Two-level aggregation: (outcome, event_id) counts first, combined map-side,
+    then one row per outcome, so no outcome's ids are gathered in one task.
+    """
     df = _with_validation(raw)
-    return (
-        df.select(F.coalesce("reject_reason", F.lit("accepted")).alias("reject_reason"), "event_id")
-        .groupBy("reject_reason")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.countDistinct("event_id").alias("distinct_event_ids"),
-        )
+    per_id = df.groupBy(F.coalesce("reject_reason", F.lit("accepted")).alias("reject_reason"), "event_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return per_id.groupBy("reject_reason").agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.count("event_id").cast("bigint").alias("distinct_event_ids"),
     )
 
 
@@ -133,14 +150,14 @@ def _store_rank(df: DataFrame) -> Column:
     )
 
 
-def accepted_events(normalized: DataFrame) -> DataFrame:
-    return normalized.where(F.col("reject_reason").isNull()).drop("reject_reason")
-
-
-def dedupe_by_rank(accepted: DataFrame) -> DataFrame:
-    """One row per event_id among valid rows: the first by the store ordering."""
-    best = accepted.groupBy("event_id").agg(F.min(_store_rank(accepted)).alias("_r"))
-    return best.select(
+def dedupe_by_rank(normalized: DataFrame) -> DataFrame:
+    """One row per event_id among the valid rows of ``normalized``: the first by the
+    store ordering. Rejected rows are skipped inside the aggregate (the minimum
+    ignores NULLs), so no filter on the validation result is pushed below the
+    JSON parse."""
+    ok = F.col("reject_reason").isNull() if "reject_reason" in normalized.columns else F.lit(True)
+    best = normalized.groupBy("event_id").agg(F.min(F.when(ok, _store_rank(normalized))).alias("_r"))
+    return best.where(F.col("_r").isNotNull()).select(
         "event_id",
         F.col("_r.entity_id").alias("entity_id"),
         F.col("_r.event_type").alias("event_type"),
@@ -155,7 +172,7 @@ def dedupe_by_rank(accepted: DataFrame) -> DataFrame:
 def stored_events(raw: DataFrame) -> DataFrame:
     """The rows an event store holds after loading ``raw`` into an empty store:
     validated, rejects removed, one row per event id."""
-    return dedupe_by_rank(accepted_events(normalize_events(raw)))
+    return dedupe_by_rank(normalize_events(raw))
 
 
 def dedupe_events(raw: DataFrame) -> DataFrame:
