@@ -25,8 +25,13 @@ hour), and every windowed sum over (T - w, T] is split exactly into three parts:
    the bucket summary of bucket(T), and the features are joined back to the
    caller's key rows, so repeated keys and extra key columns survive.
 
-All sums are over in-window values only (plus a bucket total minus a bucket
-prefix), so counts are exact and means match a direct sum to rounding.
+Counts are exact integers. Value sums are exact too: each value is carried as a
+DECIMAL(30,18) (Spark converts a double through its decimal text, so 4.21 is
+exactly 4.21), so prefix, total and middle
+sums and the total-minus-prefix step lose nothing, and the mean is the exact sum
+rounded once to a double, then divided by the count. This makes the mean
+independent of summation order, partitioning and bucket width. Values of
+magnitude 1e12 or more are summed separately as doubles to rule out overflow.
 """
 
 from __future__ import annotations
@@ -41,6 +46,15 @@ from chronofeat.functions.featureset import HOUR_US, FeatureSpec
 from chronofeat.functions.timeutil import floor_div
 
 MAX_BUCKET_US = HOUR_US
+EXACT = "decimal(30,18)"
+EXACT_SUM = "decimal(36,18)"
+EXACT_LIMIT = 1e12
+
+
+def _fit(c: str, col: Column) -> Column:
+    """Exact partial sums are kept at DECIMAL(36,18) so that adding or subtracting two
+    of them fits 38 digits and never loses scale."""
+    return col.cast(EXACT_SUM) if c.startswith("_s") else col
 
 
 def bucket_width(specs: Sequence[FeatureSpec], max_bucket_us: int = MAX_BUCKET_US) -> int:
@@ -63,7 +77,8 @@ def _measures(specs: Sequence[FeatureSpec]):
         if s.kind in ("count", "mean"):
             counts.setdefault(s.event_type, f"_c{len(counts)}")
         if s.kind == "mean":
-            sums.setdefault(s.event_type, f"_s{len(sums)}")
+            i = len(sums)
+            sums.setdefault(s.event_type, (f"_s{i}", f"_g{i}"))
         if s.kind == "recency":
             maxes.setdefault(s.event_type, f"_m{len(maxes)}")
     return counts, sums, maxes
@@ -100,7 +115,14 @@ def window_aggregates(
         t.alias("_t"),
         floor_div(t, B).alias("_b"),
         *[F.when(_match(ty), F.lit(1)).alias(c) for ty, c in counts.items()],
-        *[F.when(_match(ty), F.col("value")).alias(c) for ty, c in sums.items()],
+        *[
+            col
+            for ty, (c, g) in sums.items()
+            for col in (
+                F.when(_match(ty) & (F.abs("value") < EXACT_LIMIT), F.col("value").cast(EXACT)).alias(c),
+                F.when(_match(ty) & ~(F.abs("value") < EXACT_LIMIT), F.col("value")).alias(g),
+            )
+        ],
         *[F.when(_match(ty), t).alias(c) for ty, c in maxes.items()],
     )
 
@@ -119,14 +141,17 @@ def window_aggregates(
     wb = Window.partitionBy("_e", "_b").orderBy("_t")
     pre = wb.rangeBetween(Window.unboundedPreceding, 0)
     tot = wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    additive = list(counts.values()) + list(sums.values())
-    zero = {c: (F.lit(0) if c.startswith("_c") else F.lit(0.0)) for c in additive}
+    additive = list(counts.values()) + [c for pair in sums.values() for c in pair]
+    zero = {
+        c: (F.lit(0) if c.startswith("_c") else F.lit(0).cast(EXACT_SUM) if c.startswith("_s") else F.lit(0.0))
+        for c in additive
+    }
     marked = u.select(
         "_e",
         "_at",
         "_k",
-        *[F.coalesce(F.sum(c).over(pre), zero[c]).alias(f"p{c}") for c in additive],
-        *[F.coalesce(F.sum(c).over(tot), zero[c]).alias(f"t{c}") for c in additive],
+        *[F.coalesce(_fit(c, F.sum(c).over(pre)), zero[c]).alias(f"p{c}") for c in additive],
+        *[F.coalesce(_fit(c, F.sum(c).over(tot)), zero[c]).alias(f"t{c}") for c in additive],
         *[F.max(c).over(pre).alias(f"p{c}") for c in maxes.values()],
     ).where(F.col("_k").isNotNull())
 
@@ -136,7 +161,7 @@ def window_aggregates(
         parts.append(F.max(F.when(F.col("_k") == 0, F.col(f"p{c}"))).alias(f"p{c}"))
         for w in windows:
             parts.append(
-                F.max(F.when(F.col("_k") == w, F.col(f"t{c}") - F.col(f"p{c}"))).alias(f"s{w}{c}")
+                F.max(F.when(F.col("_k") == w, _fit(c, F.col(f"t{c}") - F.col(f"p{c}")))).alias(f"s{w}{c}")
             )
     for c in maxes.values():
         parts.append(F.max(F.when(F.col("_k") == 0, F.col(f"p{c}"))).alias(f"p{c}"))
@@ -144,7 +169,7 @@ def window_aggregates(
 
     # 2. bucket summaries and their per-entity frames
     summary = ev.groupBy("_e", "_b").agg(
-        *[F.sum(c).alias(c) for c in additive], *[F.max(c).alias(c) for c in maxes.values()]
+        *[_fit(c, F.sum(c)).alias(c) for c in additive], *[F.max(c).alias(c) for c in maxes.values()]
     )
     holders = kd.select("_e", floor_div(F.col("_at"), B).alias("_b")).distinct().withColumn("_h", F.lit(True))
     su = summary.unionByName(holders, allowMissingColumns=True)
@@ -154,7 +179,9 @@ def window_aggregates(
         k = w // B
         for c in additive:
             if k >= 2:
-                mids.append(F.coalesce(F.sum(c).over(we.rangeBetween(-(k - 1), -1)), zero[c]).alias(f"m{w}{c}"))
+                mids.append(
+                    F.coalesce(_fit(c, F.sum(c).over(we.rangeBetween(-(k - 1), -1))), zero[c]).alias(f"m{w}{c}")
+                )
             else:
                 mids.append(zero[c].alias(f"m{w}{c}"))
     for c in maxes.values():
@@ -171,10 +198,11 @@ def window_aggregates(
             n = F.col(f"p{c}") + F.col(f"m{w}{c}") + F.col(f"s{w}{c}")
             outs.append(n.cast("double").alias(s.name))
         elif s.kind == "mean":
-            c, sc = counts[s.event_type], sums[s.event_type]
+            c, (sc, gc) = counts[s.event_type], sums[s.event_type]
             w = s.window_us
             n = F.col(f"p{c}") + F.col(f"m{w}{c}") + F.col(f"s{w}{c}")
-            total = F.col(f"p{sc}") + F.col(f"m{w}{sc}") + F.col(f"s{w}{sc}")
+            exact = (F.col(f"p{sc}") + F.col(f"m{w}{sc}") + F.col(f"s{w}{sc}")).cast("double")
+            total = exact + (F.col(f"p{gc}") + F.col(f"m{w}{gc}") + F.col(f"s{w}{gc}"))
             outs.append(F.when(n > 0, total / n).alias(s.name))
             outs.append(n.cast("bigint").alias(f"{s.name}__n"))
         else:
