@@ -23,8 +23,12 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+# White space around a JSON text (RFC 8259), plus vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def trimmed(payload: Column) -> Column:
-    return F.regexp_replace(payload, r"^\s+|\s+$", "")
+    return F.btrim(payload, F.lit(WHITE_SPACE))
 
 
 def is_blank(payload: Column) -> Column:

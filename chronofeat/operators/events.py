@@ -58,13 +58,14 @@ STORED_COLUMNS = [
 
 def _with_validation(raw: DataFrame) -> DataFrame:
     """Raw columns plus payload_json, value and reject_reason (first failing rule)."""
-    parsed = raw.select(*RAW_COLUMNS, P.parse(F.col("payload")).alias("_v"))
+    trimmed = raw.select(*RAW_COLUMNS, P.trimmed(F.col("payload")).alias("_tp"))
+    parsed = trimmed.select("*", F.try_parse_json(F.col("_tp")).alias("_v"))
     v = F.col("_v")
     kind = P.value_kind(v)
     staged = parsed.select(
         "*",
-        P.is_blank(F.col("payload")).alias("_blank"),
-        P.is_object(F.col("payload"), v).alias("_obj"),
+        (F.col("_tp").isNull() | (F.col("_tp") == F.lit(""))).alias("_blank"),
+        (v.isNotNull() & F.col("_tp").startswith("{")).alias("_obj"),
         kind.alias("_kind"),
     )
     reason = (
@@ -92,7 +93,11 @@ def normalize_events(raw: DataFrame) -> DataFrame:
 
     ``payload_json`` and ``value`` are NULL on rejected rows.
     """
-    df = _with_validation(raw)
+    return normalized_view(_with_validation(raw))
+
+
+def normalized_view(df: DataFrame) -> DataFrame:
+    """The normalize_events columns of an already validated frame."""
     ok = F.col("reject_reason").isNull()
     return df.select(
         "event_id",

@@ -17,8 +17,8 @@ hour), and every windowed sum over (T - w, T] is split exactly into three parts:
    partitioned by (entity, bucket) and ordered by time. A running-sum window gives
    each marker its in-bucket prefix; the bucket total minus that prefix is the
    suffix. A hot entity is spread over as many tasks as it has buckets.
-2. Per-(entity, bucket) totals (partially aggregated before the shuffle) are
-   windowed per entity over bucket numbers: middle sums come from a range frame of
+2. Per-(entity, bucket) totals, read off the same windowed stage (one row per
+   bucket), are windowed per entity over bucket numbers: middle sums come from a range frame of
    w/B - 1 buckets and the last matching event before a bucket from an unbounded
    frame. These rows are bounded by the time span per entity, not by its events.
 3. The marker rows of each distinct key are regrouped by (entity, T), joined with
@@ -146,14 +146,18 @@ def window_aggregates(
         c: (F.lit(0) if c.startswith("_c") else F.lit(0).cast(EXACT_SUM) if c.startswith("_s") else F.lit(0.0))
         for c in additive
     }
-    marked = u.select(
+    windowed = u.select(
         "_e",
+        "_b",
         "_at",
         "_k",
+        F.row_number().over(wb).alias("_rn"),
         *[F.coalesce(_fit(c, F.sum(c).over(pre)), zero[c]).alias(f"p{c}") for c in additive],
         *[F.coalesce(_fit(c, F.sum(c).over(tot)), zero[c]).alias(f"t{c}") for c in additive],
         *[F.max(c).over(pre).alias(f"p{c}") for c in maxes.values()],
-    ).where(F.col("_k").isNotNull())
+        *[F.max(c).over(tot).alias(f"t{c}") for c in maxes.values()],
+    )
+    marked = windowed.where(F.col("_k").isNotNull())
 
     # 3a. regroup the markers of each distinct key
     parts = []
@@ -167,12 +171,12 @@ def window_aggregates(
         parts.append(F.max(F.when(F.col("_k") == 0, F.col(f"p{c}"))).alias(f"p{c}"))
     g = marked.groupBy("_e", "_at").agg(*parts).withColumn("_b", floor_div(F.col("_at"), B))
 
-    # 2. bucket summaries and their per-entity frames
-    summary = ev.groupBy("_e", "_b").agg(
-        *[_fit(c, F.sum(c)).alias(c) for c in additive], *[F.max(c).alias(c) for c in maxes.values()]
+    # 2. bucket summaries, one row per (entity, bucket) holding events or markers,
+    # taken from the same windowed stage so the events are shuffled only once;
+    # then their per-entity frames over bucket numbers
+    summary = windowed.where(F.col("_rn") == 1).select(
+        "_e", "_b", *[F.col(f"t{c}").alias(c) for c in additive], *[F.col(f"t{c}").alias(c) for c in maxes.values()]
     )
-    holders = kd.select("_e", floor_div(F.col("_at"), B).alias("_b")).distinct().withColumn("_h", F.lit(True))
-    su = summary.unionByName(holders, allowMissingColumns=True)
     we = Window.partitionBy("_e").orderBy("_b")
     mids = []
     for w in windows:
@@ -186,7 +190,7 @@ def window_aggregates(
                 mids.append(zero[c].alias(f"m{w}{c}"))
     for c in maxes.values():
         mids.append(F.max(c).over(we.rangeBetween(Window.unboundedPreceding, -1)).alias(f"q{c}"))
-    mid = su.select("_e", "_b", "_h", *mids).where(F.col("_h")).drop("_h")
+    mid = summary.select("_e", "_b", *mids)
 
     # 3b. assemble the features of each distinct key
     res = g.join(mid, ["_e", "_b"], "inner")
