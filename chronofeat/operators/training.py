@@ -2,8 +2,8 @@
 
 Splits are contiguous in time, never random. Preprocessing statistics come from the
 train split only; they are single-row aggregates, so only a few numbers reach the
-driver. The fit is MLlib's distributed logistic regression, configured to minimise
-sum(log loss) + 0.5 * ||coef||^2 with an unpenalised intercept.
+driver. The fit minimises sum(log loss) + 0.5 * ||coef||^2 with an unpenalised
+intercept by distributed Newton steps (or MLlib's L-BFGS on request).
 """
 
 from __future__ import annotations
@@ -155,20 +155,57 @@ def check_trainable(split_df: DataFrame) -> int:
 
 
 def fit_logistic(standardized_train: DataFrame, names: Sequence[str] = FEATURE_NAMES, n_train: int | None = None,
-                 max_iter: int = 1000, tol: float = 1e-12) -> tuple[list[float], float]:
-    """L2-regularised logistic regression (inverse strength 1, intercept free).
-
-    MLlib minimises mean(log loss) + regParam/2 * ||coef||^2, so regParam = 1/n
-    gives the objective sum(log loss) + 0.5 * ||coef||^2. Features are already
-    standardised, so MLlib's own standardisation is off.
+                 max_iter: int = 100, tol: float = 1e-12, solver: str = "newton") -> tuple[list[float], float]:
+    """L2-regularised logistic regression: minimises sum(log loss) + 0.5 * ||coef||^2
+    with an unpenalised intercept (inverse strength 1), a strictly convex problem.
+
+    ``newton`` (default): Newton's method. Each step is one distributed aggregation
+    of the gradient and Hessian sums over the training rows, and the driver solves
+    a (k+1) x (k+1) system. It converges quadratically, so a few passes suffice.
+    ``lbfgs``: MLlib's LogisticRegression with regParam = 1/n (MLlib minimises
+    mean(log loss) + regParam/2 * ||coef||^2) and its own standardisation off.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
     if n_train is None:
         n_train = standardized_train.count()
     if n_train == 0:
         raise TrainingDataError("empty train split")
+    if solver == "lbfgs":
+        return _fit_lbfgs(standardized_train, names, n_train, max_iter, tol)
+    if solver != "newton":
+        raise ValueError(f"unknown solver {solver!r}")
+    import numpy as np
+
+    k = len(names)
+    xs = [F.lit(1.0)] + [F.col(n).cast("double") for n in names]
+    y = F.col("label").cast("double")
+    beta = np.zeros(k + 1)
+    reg = np.eye(k + 1)
+    reg[0, 0] = 0.0
+    for _ in range(max_iter):
+        z = F.lit(float(beta[0]))
+        for b, x in zip(beta[1:], xs[1:]):
+            z = z + F.lit(float(b)) * x
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+        w = p * (F.lit(1.0) - p)
+        sums = [F.sum((p - y) * xs[j]).alias(f"g{j}") for j in range(k + 1)]
+        sums += [F.sum(w * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
+        row = standardized_train.agg(*sums).collect()[0]
+        g = np.array([row[f"g{j}"] for j in range(k + 1)]) + reg @ beta
+        H = np.zeros((k + 1, k + 1))
+        for i in range(k + 1):
+            for j in range(i, k + 1):
+                H[i, j] = H[j, i] = row[f"h{i}_{j}"]
+        step = np.linalg.solve(H + reg, g)
+        beta = beta - step
+        if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(beta))):
+            break
+    return [float(b) for b in beta[1:]], float(beta[0])
+
+
+def _fit_lbfgs(standardized_train: DataFrame, names: Sequence[str], n_train: int, max_iter: int, tol: float):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
     assembled = VectorAssembler(inputCols=list(names), outputCol="_features").transform(
         standardized_train.select(*names, F.col("label").cast("double").alias("_label"))
     )
@@ -179,7 +216,7 @@ def fit_logistic(standardized_train: DataFrame, names: Sequence[str] = FEATURE_N
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
-        maxIter=max_iter,
+        maxIter=max(max_iter, 1000),
         tol=tol,
         family="binomial",
     )

@@ -462,15 +462,18 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = _split_rows(spark, data_dir)
-    n_train = TR.check_trainable(split)
-    imp = TR.impute_mean(split)
-    means, scales = TR.scaling(imp)
-    train = TR.standardize(imp, means, scales).where(F.col("split") == "train").select(*NAMES, "label").persist()
+    split = _split_rows(spark, data_dir).persist()
     try:
-        coef, intercept = TR.fit_logistic(train, NAMES, n_train)
+        n_train = TR.check_trainable(split)
+        imp = TR.impute_mean(split)
+        means, scales = TR.scaling(imp)
+        train = TR.standardize(imp, means, scales).where(F.col("split") == "train").select(*NAMES, "label").persist()
+        try:
+            coef, intercept = TR.fit_logistic(train, NAMES, n_train)
+        finally:
+            train.unpersist()
     finally:
-        train.unpersist()
+        split.unpersist()
     return spark.createDataFrame(
         [(coef, intercept, means, scales, n_train)],
         "coef array<double>, intercept double, mean array<double>, scale array<double>, n_train bigint",

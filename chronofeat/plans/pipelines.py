@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,6 +145,19 @@ def train_model(
     """
     names = feature_set.names
     split = TR.time_split(labeled, train_end, val_end).where(F.col("split").isNotNull())
+    # The labelled rows feed the checks, statistics, fit, evaluation and manifest;
+    # keep them (memory, then disk) rather than recomputing the features each time.
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _train_on_split(spark, split, train_end, val_end, model_version, dataset_version, model_store,
+                               manifest_out, metrics_log, promote, trained_at, feature_set)
+    finally:
+        split.unpersist()
+
+
+def _train_on_split(spark, split, train_end, val_end, model_version, dataset_version, model_store, manifest_out,
+                    metrics_log, promote, trained_at, feature_set) -> TrainedModel:
+    names = feature_set.names
     n_train = TR.check_trainable(split)
     means = TR.train_means(split, names)
     imputed = TR.impute_mean(split, means, names)
