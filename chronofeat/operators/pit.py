@@ -17,7 +17,7 @@ hour), and every windowed sum over (T - w, T] is split exactly into three parts:
    partitioned by (entity, bucket) and ordered by time. A running-sum window gives
    each marker its in-bucket prefix; the bucket total minus that prefix is the
    suffix. A hot entity is spread over as many tasks as it has buckets.
-2. Per-(entity, bucket) totals, read off the same windowed stage (one row per
+2. Per-(entity, bucket) totals, a map-side combined aggregate (one row per
    bucket), are windowed per entity over bucket numbers: middle sums come from a range frame of
    w/B - 1 buckets and the last matching event before a bucket from an unbounded
    frame. These rows are bounded by the time span per entity, not by its events.
@@ -151,7 +151,6 @@ def window_aggregates(
         "_b",
         "_at",
         "_k",
-        F.row_number().over(wb).alias("_rn"),
         *[F.coalesce(_fit(c, F.sum(c).over(pre)), zero[c]).alias(f"p{c}") for c in additive],
         *[F.coalesce(_fit(c, F.sum(c).over(tot)), zero[c]).alias(f"t{c}") for c in additive],
         *[F.max(c).over(pre).alias(f"p{c}") for c in maxes.values()],
@@ -172,10 +171,13 @@ def window_aggregates(
     g = marked.groupBy("_e", "_at").agg(*parts).withColumn("_b", floor_div(F.col("_at"), B))
 
     # 2. bucket summaries, one row per (entity, bucket) holding events or markers,
-    # taken from the same windowed stage so the events are shuffled only once;
-    # then their per-entity frames over bucket numbers
-    summary = windowed.where(F.col("_rn") == 1).select(
-        "_e", "_b", *[F.col(f"t{c}").alias(c) for c in additive], *[F.col(f"t{c}").alias(c) for c in maxes.values()]
+    # as a hash aggregate combined map-side (its shuffle carries one row per bucket
+    # and input split, not the events), then their per-entity frames over bucket
+    # numbers. The windowed stage above keeps a single consumer, so the events are
+    # shuffled and sorted by (entity, bucket) once.
+    summary = u.groupBy("_e", "_b").agg(
+        *[F.coalesce(_fit(c, F.sum(c)), zero[c]).alias(c) for c in additive],
+        *[F.max(c).alias(c) for c in maxes.values()],
     )
     we = Window.partitionBy("_e").orderBy("_b")
     mids = []
