@@ -82,6 +82,44 @@ def lookup_latest(keys: DataFrame, online: DataFrame, feature_set: FeatureSet =
     )
 
 
+def cache_staleness(
+    online: DataFrame,
+    now: str | datetime,
+    stale_seconds: float = 86400.0,
+    feature_set: FeatureSet = DEFAULT_FEATURE_SET,
+) -> DataFrame:
+    """Health of the online cache at ``now``, one row per cached feature-set version.
+
+    Uses the resolver's own rules: a row is stale when it was written more than
+    ``stale_seconds`` before ``now``, and servable when it is fresh and of
+    ``feature_set``'s version (only such rows may fill missing serving values).
+    ``n_incomplete`` counts rows with a NULL feature, which leave a gap even when
+    used. The table is scanned once and counted per version, combined map-side.
+    """
+    now_us = micros_of(now)
+    stale_us = int(round(stale_seconds * 1_000_000))
+    age_us = F.lit(now_us) - F.unix_micros("last_updated_at")
+    stale = age_us > F.lit(stale_us)
+    servable = ~stale & (F.col("feature_set_version") == F.lit(feature_set.version))
+    incomplete = M.any_null([F.col(n) for n in feature_set.names])
+    per_version = online.groupBy("feature_set_version").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(stale).alias("n_stale"),
+        F.count_if(~stale).alias("n_fresh"),
+        F.count_if(servable).alias("n_servable"),
+        F.count_if(incomplete).alias("n_incomplete"),
+        F.min("last_updated_at").alias("oldest_update"),
+        F.max("last_updated_at").alias("newest_update"),
+    )
+    return per_version.select(
+        "feature_set_version",
+        *[F.col(c).cast("bigint").alias(c) for c in ("n_rows", "n_stale", "n_fresh", "n_servable", "n_incomplete")],
+        "oldest_update",
+        "newest_update",
+        ((F.lit(now_us) - F.unix_micros("oldest_update")) / F.lit(1e6)).alias("max_age_seconds"),
+    )
+
+
 def resolve_features(
     stored: DataFrame,
     keys: DataFrame,

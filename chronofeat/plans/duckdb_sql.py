@@ -257,6 +257,24 @@ SELECT k.entity_id, k.as_of_ts, o.entity_id IS NOT NULL AS found, o.feature_set_
 FROM decision_keys k LEFT JOIN online_features o ON o.entity_id = k.entity_id
 """
 
+# Online cache health at 2025-04-06 00:00 UTC with a 24 h staleness limit.
+ONLINE_CACHE_STALENESS_SQL = """
+WITH c AS (
+  SELECT *, epoch_us(TIMESTAMPTZ '2025-04-06 00:00:00+00') - epoch_us(last_updated_at) > 86400000000 AS stale
+  FROM online_features)
+SELECT feature_set_version,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE stale) AS n_stale,
+       count(*) FILTER (WHERE NOT stale) AS n_fresh,
+       count(*) FILTER (WHERE NOT stale AND feature_set_version = '1.0.0') AS n_servable,
+       count(*) FILTER (WHERE rolling_mean_value_7d IS NULL OR count_clicks_7d IS NULL
+                        OR recency_seconds_since_last_click IS NULL OR count_events_24h IS NULL) AS n_incomplete,
+       min(last_updated_at) AS oldest_update,
+       max(last_updated_at) AS newest_update,
+       (epoch_us(TIMESTAMPTZ '2025-04-06 00:00:00+00') - epoch_us(min(last_updated_at))) / 1e6 AS max_age_seconds
+FROM c GROUP BY feature_set_version
+"""
+
 _REG = "reg AS (SELECT * FROM model_registry QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY trained_at) = 1)"
 _PROD = """
 prod AS (
@@ -696,6 +714,7 @@ _RAW_ORACLES: dict[str, str] = {
     "click_recency": CLICK_RECENCY_SQL,
     "latest_features": LATEST_FEATURES_SQL,
     "lookup_latest": LOOKUP_LATEST_SQL,
+    "online_cache_staleness": ONLINE_CACHE_STALENESS_SQL,
     "production_model": PRODUCTION_MODEL_SQL,
     "register_models": REGISTER_MODELS_SQL,
     "feature_importance": FEATURE_IMPORTANCE_SQL,

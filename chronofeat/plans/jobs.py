@@ -238,6 +238,12 @@ def resolve_features_strict(spark: SparkSession, data_dir: str, now: str | datet
     )
 
 
+def online_cache_staleness(spark: SparkSession, data_dir: str, now: str | datetime = DEFAULT_NOW,
+                           stale_seconds: float = 86400.0) -> DataFrame:
+    """Per cached feature-set version: rows, stale, fresh and servable rows at ``now``."""
+    return SC.cache_staleness(_online(spark, data_dir), now, stale_seconds)
+
+
 def production_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.production_model(_promotions(spark, data_dir), _registry(spark, data_dir))
 
