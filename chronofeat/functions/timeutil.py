@@ -42,6 +42,11 @@ def floor_div(x: Column, d: int) -> Column:
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("bigint")
 
 
+def ceil_div(x: Column, d: int) -> Column:
+    """Exact ceiling division of a bigint column by a positive constant."""
+    return -floor_div(-x, d)
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, independent of the session time zone."""
     return F.date_from_unix_date(floor_div(F.unix_micros(ts), DAY_US).cast("int"))

@@ -91,9 +91,16 @@ def feature_vectors(stored: DataFrame, keys: DataFrame, feature_set: FeatureSet
 def entity_time_grid(stored: DataFrame, as_of_times: Sequence[datetime | str]) -> DataFrame:
     """Every stored entity paired with every as-of time (including times before
     its first event). The times are a fixed parameter list, expanded in place
-    with ``explode`` rather than joined."""
+    with ``explode`` rather than joined.
+
+    The entity list is small next to its expansion, so adaptive execution would
+    merge it into very few partitions and the whole grid would be generated by a
+    handful of tasks; it is spread over the session's shuffle partition count
+    (a count-based repartition, which adaptive execution leaves as set) first.
+    """
     times = [F.lit(utc(t)).cast("timestamp") for t in as_of_times]
-    entities = stored.select("entity_id").distinct()
+    parts = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entities = stored.select("entity_id").distinct().repartition(parts, "entity_id")
     return entities.select("entity_id", F.explode(F.array(*times)).alias("as_of_ts"))
 
 

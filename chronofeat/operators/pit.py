@@ -7,31 +7,44 @@ without bound.
 Plan (skew-safe: no task ever holds one entity's whole history)
 ----------------------------------------------------------------
 Time is cut into buckets of width B (the gcd of the feature windows, at most one
-hour), and every windowed sum over (T - w, T] is split exactly into three parts:
-
-    [events of bucket(T) with t <= T]                      prefix at T
-  + [all events of the buckets strictly between]           middle buckets
-  + [events of bucket(T - w) with t > T - w]               suffix at T - w
-
-1. Events and key *markers* (one at T, one at T - w per distinct window) are
-   partitioned by (entity, bucket) and ordered by time. A running-sum window gives
-   each marker its in-bucket prefix; the bucket total minus that prefix is the
-   suffix. A hot entity is spread over as many tasks as it has buckets.
-2. Per-(entity, bucket) totals, a map-side combined aggregate (one row per
-   bucket), are windowed per entity over bucket numbers: middle sums come from a range frame of
-   w/B - 1 buckets and the last matching event before a bucket from an unbounded
-   frame. These rows are bounded by the time span per entity, not by its events.
-3. The marker rows of each distinct key are regrouped by (entity, T), joined with
-   the bucket summary of bucket(T), and the features are joined back to the
-   caller's key rows, so repeated keys and extra key columns survive.
+hour). Bucket b holds the times in ((b - 1)B, bB], the same half-open shape as the
+feature windows, so every window is a run of k = w/B buckets shifted to T.
+
+Per-(entity, bucket) totals come from one hash aggregate, combined map-side, and
+are windowed per entity over bucket numbers (rows bounded by the time span, not by
+the events): the "middle" sum over buckets b - k + 1 .. b - 1 is the running total
+through b - 1 minus the running total through b - k, and an unbounded frame gives
+the last matching event before a bucket. Running totals are frames from the start
+of the partition, which Spark evaluates in one pass; a bounded sliding frame would
+be re-summed for every row (rows times k).
+
+* A key on a bucket boundary (T = bB: midnights, whole hours, every key of a daily
+  grid) needs nothing else: its window is exactly buckets b - k + 1 .. b, the
+  middle sums plus the bucket's own total.
+* A key inside a bucket splits each window exactly into three parts:
+
+      [events of bucket(T) with t <= T]                  prefix at T
+    + [all events of the buckets strictly between]       middle buckets
+    + [events of bucket(T - w) with t > T - w]           suffix at T - w
+
+  Only these keys place *markers* (one at T, one at T - w per distinct window)
+  among the events; events and markers are partitioned by (entity, bucket) and
+  ordered by time, and a running-sum window gives each marker its in-bucket
+  prefix (the bucket total minus it is the suffix). A hot entity is spread over
+  as many tasks as it has buckets. The markers of a key are regrouped by
+  (entity, T) and joined with the bucket summary of bucket(T).
+
+Features of the distinct keys are joined back to the caller's key rows, so
+repeated keys and extra key columns survive.
 
 Counts are exact integers. Value sums are exact too: each value is carried as a
 DECIMAL(30,18) (Spark converts a double through its decimal text, so 4.21 is
-exactly 4.21), so prefix, total and middle
-sums and the total-minus-prefix step lose nothing, and the mean is the exact sum
-rounded once to a double, then divided by the count. This makes the mean
-independent of summation order, partitioning and bucket width. Values of
-magnitude 1e12 or more are summed separately as doubles to rule out overflow.
+exactly 4.21), so prefix, total, running and middle sums and the differences
+between them lose nothing, and the mean is the exact sum rounded once to a
+double, then divided by the count. This makes the mean independent of summation
+order, partitioning and bucket width. Values of magnitude 1e12 or more are summed
+separately as doubles to rule out overflow; for those the middle sum is a
+difference of running double totals.
 """
 
 from __future__ import annotations
@@ -43,11 +56,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofeat.functions.featureset import HOUR_US, FeatureSpec
-from chronofeat.functions.timeutil import floor_div
+from chronofeat.functions.timeutil import ceil_div, floor_div
 
 MAX_BUCKET_US = HOUR_US
 EXACT = "decimal(30,18)"
 EXACT_SUM = "decimal(36,18)"
+CUMULATIVE_SUM = "decimal(37,18)"
 EXACT_LIMIT = 1e12
 
 
@@ -57,6 +71,19 @@ def _fit(c: str, col: Column) -> Column:
     return col.cast(EXACT_SUM) if c.startswith("_s") else col
 
 
+def _cum(c: str, we, upto: int) -> Column:
+    """Running total of summary column ``c`` over buckets <= b + upto (0 if none).
+
+    Exact sums are held at DECIMAL(37,18), so the difference of two running totals
+    fits 38 digits without losing scale; an entity whose running total of
+    small-magnitude values reached 1e19 fails the job instead of rounding.
+    """
+    total = F.sum(c).over(we.rangeBetween(Window.unboundedPreceding, upto))
+    if c.startswith("_s"):
+        return F.coalesce(total.cast(CUMULATIVE_SUM), F.lit(0).cast(CUMULATIVE_SUM))
+    return F.coalesce(total, F.lit(0.0) if c.startswith("_g") else F.lit(0))
+
+
 def bucket_width(specs: Sequence[FeatureSpec], max_bucket_us: int = MAX_BUCKET_US) -> int:
     width = max_bucket_us
     for s in specs:
@@ -113,7 +140,7 @@ def window_aggregates(
     ev = events.where(F.col("entity_id").isNotNull() & F.col("occurred_at").isNotNull()).select(
         F.col("entity_id").alias("_e"),
         t.alias("_t"),
-        floor_div(t, B).alias("_b"),
+        ceil_div(t, B).alias("_b"),
         *[F.when(_match(ty), F.lit(1)).alias(c) for ty, c in counts.items()],
         *[
             col
@@ -125,27 +152,33 @@ def window_aggregates(
         ],
         *[F.when(_match(ty), t).alias(c) for ty, c in maxes.items()],
     )
+    additive = list(counts.values()) + [c for pair in sums.values() for c in pair]
+    zero = {
+        c: (F.lit(0) if c.startswith("_c") else F.lit(0).cast(EXACT_SUM) if c.startswith("_s") else F.lit(0.0))
+        for c in additive
+    }
 
-    kd = keys.select(
-        F.col(entity_col).alias("_e"), F.unix_micros(F.col(time_col)).alias("_at")
-    ).where(F.col("_e").isNotNull() & F.col("_at").isNotNull()).distinct()
+    kd = (
+        keys.select(F.col(entity_col).alias("_e"), F.unix_micros(F.col(time_col)).alias("_at"))
+        .where(F.col("_e").isNotNull() & F.col("_at").isNotNull())
+        .distinct()
+        .withColumn("_b", ceil_div(F.col("_at"), B))
+    )
+    on_edge = F.pmod(F.col("_at"), F.lit(B)) == 0
+    edge = kd.where(on_edge)
+    inner = kd.where(~on_edge)
 
-    # 1. in-bucket prefixes at the markers
+    # 1. in-bucket prefixes at the markers of keys inside a bucket
     kinds = [0] + windows
-    markers = kd.select(
+    markers = inner.select(
         "_e", "_at", F.explode(F.array(*[F.lit(k).cast("bigint") for k in kinds])).alias("_k")
     ).select("_e", "_at", "_k", (F.col("_at") - F.col("_k")).alias("_t"))
-    markers = markers.withColumn("_b", floor_div(F.col("_t"), B))
+    markers = markers.withColumn("_b", ceil_div(F.col("_t"), B))
     u = ev.unionByName(markers, allowMissingColumns=True)
 
     wb = Window.partitionBy("_e", "_b").orderBy("_t")
     pre = wb.rangeBetween(Window.unboundedPreceding, 0)
     tot = wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    additive = list(counts.values()) + [c for pair in sums.values() for c in pair]
-    zero = {
-        c: (F.lit(0) if c.startswith("_c") else F.lit(0).cast(EXACT_SUM) if c.startswith("_s") else F.lit(0.0))
-        for c in additive
-    }
     windowed = u.select(
         "_e",
         "_b",
@@ -154,11 +187,10 @@ def window_aggregates(
         *[F.coalesce(_fit(c, F.sum(c).over(pre)), zero[c]).alias(f"p{c}") for c in additive],
         *[F.coalesce(_fit(c, F.sum(c).over(tot)), zero[c]).alias(f"t{c}") for c in additive],
         *[F.max(c).over(pre).alias(f"p{c}") for c in maxes.values()],
-        *[F.max(c).over(tot).alias(f"t{c}") for c in maxes.values()],
     )
     marked = windowed.where(F.col("_k").isNotNull())
 
-    # 3a. regroup the markers of each distinct key
+    # regroup the markers of each distinct key
     parts = []
     for c in additive:
         parts.append(F.max(F.when(F.col("_k") == 0, F.col(f"p{c}"))).alias(f"p{c}"))
@@ -168,16 +200,20 @@ def window_aggregates(
             )
     for c in maxes.values():
         parts.append(F.max(F.when(F.col("_k") == 0, F.col(f"p{c}"))).alias(f"p{c}"))
-    g = marked.groupBy("_e", "_at").agg(*parts).withColumn("_b", floor_div(F.col("_at"), B))
+    g = marked.groupBy("_e", "_at").agg(*parts).withColumn("_b", ceil_div(F.col("_at"), B))
 
-    # 2. bucket summaries, one row per (entity, bucket) holding events or markers,
+    # 2. bucket summaries, one row per (entity, bucket) holding events or a key,
     # as a hash aggregate combined map-side (its shuffle carries one row per bucket
     # and input split, not the events), then their per-entity frames over bucket
     # numbers. The windowed stage above keeps a single consumer, so the events are
     # shuffled and sorted by (entity, bucket) once.
-    summary = u.groupBy("_e", "_b").agg(
-        *[F.coalesce(_fit(c, F.sum(c)), zero[c]).alias(c) for c in additive],
-        *[F.max(c).alias(c) for c in maxes.values()],
+    summary = (
+        ev.unionByName(kd.select("_e", "_b"), allowMissingColumns=True)
+        .groupBy("_e", "_b")
+        .agg(
+            *[F.coalesce(_fit(c, F.sum(c)), zero[c]).alias(c) for c in additive],
+            *[F.max(c).alias(c) for c in maxes.values()],
+        )
     )
     we = Window.partitionBy("_e").orderBy("_b")
     mids = []
@@ -185,37 +221,50 @@ def window_aggregates(
         k = w // B
         for c in additive:
             if k >= 2:
-                mids.append(
-                    F.coalesce(_fit(c, F.sum(c).over(we.rangeBetween(-(k - 1), -1))), zero[c]).alias(f"m{w}{c}")
-                )
+                # buckets b-k+1 .. b-1: running totals through b-1 minus through b-k,
+                # two frames from the start of the partition, which Spark evaluates
+                # incrementally (a bounded sliding frame is re-summed for every row)
+                mids.append(_fit(c, _cum(c, we, -1) - _cum(c, we, -k)).alias(f"m{w}{c}"))
             else:
                 mids.append(zero[c].alias(f"m{w}{c}"))
     for c in maxes.values():
         mids.append(F.max(c).over(we.rangeBetween(Window.unboundedPreceding, -1)).alias(f"q{c}"))
-    mid = summary.select("_e", "_b", *mids)
+    mid = summary.select(
+        "_e", "_b", *mids, *[F.col(c).alias(f"o{c}") for c in additive + list(maxes.values())]
+    )
+
+    # 3. features of each distinct key: inside a bucket, prefix + middle + suffix;
+    # on a boundary, the bucket's own total + middle. Both kinds of key meet the
+    # bucket summary in one join, so the summary is computed once.
+    edge_rows = edge.select("_e", "_at", "_b", F.lit(True).alias("_edge"))
+    kinds_of_keys = g.withColumn("_edge", F.lit(False)).unionByName(edge_rows, allowMissingColumns=True)
+    res = kinds_of_keys.join(mid, ["_e", "_b"], "inner")
+    on_boundary = F.col("_edge")
+
+    def head(c: str) -> Column:
+        return F.when(on_boundary, F.col(f"o{c}")).otherwise(F.col(f"p{c}"))
+
+    def window_sum(w: int, c: str) -> Column:
+        tail = F.when(on_boundary, zero[c]).otherwise(F.col(f"s{w}{c}"))
+        return head(c) + F.col(f"m{w}{c}") + tail
 
-    # 3b. assemble the features of each distinct key
-    res = g.join(mid, ["_e", "_b"], "inner")
     outs = []
     for s in specs:
-        if s.kind == "count":
-            c = counts[s.event_type]
-            w = s.window_us
-            n = F.col(f"p{c}") + F.col(f"m{w}{c}") + F.col(f"s{w}{c}")
-            outs.append(n.cast("double").alias(s.name))
-        elif s.kind == "mean":
-            c, (sc, gc) = counts[s.event_type], sums[s.event_type]
+        if s.kind in ("count", "mean"):
             w = s.window_us
-            n = F.col(f"p{c}") + F.col(f"m{w}{c}") + F.col(f"s{w}{c}")
-            exact = (F.col(f"p{sc}") + F.col(f"m{w}{sc}") + F.col(f"s{w}{sc}")).cast("double")
-            total = exact + (F.col(f"p{gc}") + F.col(f"m{w}{gc}") + F.col(f"s{w}{gc}"))
+            n = window_sum(w, counts[s.event_type])
+            if s.kind == "count":
+                outs.append(n.cast("double").alias(s.name))
+                continue
+            sc, gc = sums[s.event_type]
+            total = window_sum(w, sc).cast("double") + window_sum(w, gc)
             outs.append(F.when(n > 0, total / n).alias(s.name))
             outs.append(n.cast("bigint").alias(f"{s.name}__n"))
         else:
             c = maxes[s.event_type]
-            last = F.greatest(F.col(f"p{c}"), F.col(f"q{c}"))
-            outs.append(((F.col("_at") - last) / F.lit(1e6)).alias(s.name))
-            outs.append(F.timestamp_micros(last).alias(f"{s.name}__last"))
+            last_t = F.greatest(head(c), F.col(f"q{c}"))
+            outs.append(((F.col("_at") - last_t) / F.lit(1e6)).alias(s.name))
+            outs.append(F.timestamp_micros(last_t).alias(f"{s.name}__last"))
     feats = res.select("_e", "_at", *outs)
 
     joined = keys.withColumns(

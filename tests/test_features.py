@@ -1,3 +1,4 @@
+import json
 from datetime import timedelta
 
 import pytest
@@ -65,6 +66,40 @@ def test_window_edges(spark, rows, expected, warnings):
     v, w = vec(spark, rows)
     assert same(v, expected)
     assert w == warnings
+    # the same cases for a decision time inside an hour bucket rather than on its edge
+    shift = timedelta(minutes=30, microseconds=500_000)
+    moved = [(r[0], r[1], r[2], r[3] + shift, r[4] + shift, r[5]) for r in rows]
+    v, w = vec(spark, moved, at=T + shift)
+    assert same(v, expected)
+    assert w == warnings
+
+
+def test_boundary_and_inside_keys_together(spark):
+    """Keys on and off hour boundaries share one entity's buckets."""
+    rows = [
+        event("a", "e1", "click", T - days(7)),
+        event("b", "e1", "interaction", T - days(1), 4.0),
+        event("c", "e1", "click", T - hours(1) + timedelta(minutes=10)),
+        event("d", "e1", "interaction", T, 2.0),
+        event("e", "e1", "view", T + timedelta(minutes=20)),
+        event("f", "e1", "interaction", T + timedelta(minutes=40), 6.0),
+    ]
+    ats = [T - hours(1), T, T + timedelta(minutes=30), T + hours(1), T + days(1), T + days(7)]
+    got = {
+        r["as_of_ts"].timestamp(): tuple(r[n] for n in FEATURE_NAMES)
+        for r in FT.point_in_time_features(stored(spark, rows), keys(spark, [("e1", a) for a in ats])).collect()
+    }
+    evs = [(r[3], r[2], json.loads(r[5]).get("value", 0.0)) for r in rows]
+    for at in ats:
+        inter = [v for t, ty, v in evs if ty == "interaction" and at - days(7) < t <= at]
+        clicks = [t for t, ty, _ in evs if ty == "click" and t <= at]
+        want = (
+            sum(inter) / len(inter) if inter else None,
+            float(sum(1 for t, ty, _ in evs if ty == "click" and at - days(7) < t <= at)),
+            (at - max(clicks)).total_seconds() if clicks else None,
+            float(sum(1 for t, _, _ in evs if at - days(1) < t <= at)),
+        )
+        assert same(got[at.timestamp()], want), at
 
 
 def test_payload_value_conversions(spark):
