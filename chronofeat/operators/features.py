@@ -96,11 +96,13 @@ def entity_time_grid(stored: DataFrame, as_of_times: Sequence[datetime | str]) -
     The entity list is small next to its expansion, so adaptive execution would
     merge it into very few partitions and the whole grid would be generated by a
     handful of tasks; it is spread over the session's shuffle partition count
-    (a count-based repartition, which adaptive execution leaves as set) first.
+    first. The count-based repartition is on a hash of the id: one on the id
+    itself would be folded into the distinct's own shuffle, which adaptive
+    execution merges again.
     """
     times = [F.lit(utc(t)).cast("timestamp") for t in as_of_times]
     parts = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entities = stored.select("entity_id").distinct().repartition(parts, "entity_id")
+    entities = stored.select("entity_id").distinct().repartition(parts, F.xxhash64("entity_id"))
     return entities.select("entity_id", F.explode(F.array(*times)).alias("as_of_ts"))
 
 

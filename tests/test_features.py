@@ -141,6 +141,16 @@ def test_demo_grid(spark):
         assert same(tuple(r[n] for n in FEATURE_NAMES), exp)
 
 
+def test_grid_is_generated_by_every_shuffle_partition(spark):
+    """The entity list is tiny, but its expansion by the time list must not be left
+    to the one or two partitions adaptive execution would merge it into."""
+    st = stored(spark, _demo_events())
+    grid = FT.entity_time_grid(st, ["2024-03-05", "2024-03-15", "2024-03-25"])
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert grid.rdd.getNumPartitions() == parts
+    assert grid.count() == 12
+
+
 def test_repeated_keys_and_extra_columns_kept(spark):
     st = stored(spark, [event("a", "e1", "click", T - hours(1))])
     k = spark.createDataFrame([("e1", T, "r1"), ("e1", T, "r2"), ("zz", T, "r3")], "entity_id string, as_of_ts timestamp, rid string")
