@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofeat.llm import decontamination, exact_dedup, language_id, mixing, token_counts, warc
+from chronofeat.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, token_counts, warc
 from chronofeat.session import workspace
 from chronofeat.sources.tables import table_path
 
@@ -25,6 +25,11 @@ def _fold(folds: int) -> F.Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share at least 0.8 of their five-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages with an index, then read every record back through it."""
     index = warc.write_archives(_table(spark, data_dir, "pages"), workspace(spark, "warc"))

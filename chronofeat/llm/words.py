@@ -91,3 +91,34 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 def spread_rows(bounds: np.ndarray) -> np.ndarray:
     """For each item of the list that ``bounds`` cuts into texts, the number of its text."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def shingles(texts: pa.Array, length: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each text's runs of ``length`` lower-cased words, the bounds of the texts in them, and 2 keys a text.
+
+    Equal shingles of one text are told apart by their number, so that the size of two
+    sets' intersection is the sum of the smaller counts. A text with fewer words, but not
+    none, is one shingle. The keys are equal for equal sequences of words.
+    """
+    words, bounds = split_words(texts, ALPHANUMERIC, lower=True)
+    hashes, sizes = word_hashes(words), np.diff(bounds)
+    padded = np.where(sizes > 0, np.maximum(sizes, length), 0)
+    ends = np.concatenate([[0], np.cumsum(padded)])
+    place = np.arange(len(hashes)) + np.repeat(ends[:-1] - bounds[:-1], sizes)
+    line = np.zeros(ends[-1], np.uint64)
+    line[place] = hashes
+    at = (place - np.repeat(ends[:-1], sizes)).astype(np.uint64)
+    keys = np.zeros((len(sizes), 2), np.uint64)
+    for i, factor in enumerate((_FACTOR, np.uint64(0xC2B2AE3D27D4EB4F))):
+        sums = np.concatenate([[0], np.cumsum(mixed(hashes ^ mixed((at + np.uint64(1)) * factor)), dtype=np.uint64)]).astype(np.uint64)
+        keys[:, i] = mixed(sums[bounds[1:]] - sums[bounds[:-1]])
+    counts = np.where(padded > 0, padded - length + 1, 0)
+    text = np.repeat(np.arange(len(sizes)), counts)
+    out = np.concatenate([[0], np.cumsum(counts)])
+    runs = run_hashes(line, length)[np.arange(out[-1]) + np.repeat(ends[:-1] - out[:-1], counts)] if out[-1] else np.zeros(0, np.uint64)
+    order = np.lexsort((runs, text))
+    runs = runs[order]
+    fresh = np.ones(len(runs), bool)
+    fresh[1:] = (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])
+    number = np.arange(len(runs)) - np.maximum.accumulate(np.where(fresh, np.arange(len(runs)), 0)) if len(runs) else np.zeros(0, np.int64)
+    return mixed(runs + number.astype(np.uint64) * _FACTOR), out, keys
