@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofeat.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, token_counts, warc
+from chronofeat.llm import decontamination, exact_dedup, html_text, language_id, mixing, near_dedup, token_counts, warc
 from chronofeat.session import workspace
 from chronofeat.sources.tables import table_path
 
@@ -69,6 +69,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.main_texts(_table(spark, data_dir, "pages"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with identical texts; the largest id stays."""
     return exact_dedup.exact_groups(_table(spark, data_dir, "documents"), keep="largest")
