@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofeat.llm import decontamination, exact_dedup, html_text, language_id, mixing, near_dedup, token_counts, warc
+from chronofeat.llm import decontamination, exact_dedup, html_text, language_id, mixing, near_dedup, substring_dedup, token_counts, warc
 from chronofeat.session import workspace
 from chronofeat.sources.tables import table_path
 
@@ -74,6 +74,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.main_texts(_table(spark, data_dir, "pages"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document in passages of twenty words or more that occur earlier in the corpus."""
+    return substring_dedup.remove_repeats(_table(spark, data_dir, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with identical texts; the largest id stays."""
     return exact_dedup.exact_groups(_table(spark, data_dir, "documents"), keep="largest")
