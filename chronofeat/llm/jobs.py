@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofeat.llm import decontamination, exact_dedup, html_text, language_id, mixing, near_dedup, substring_dedup, token_counts, warc
+from chronofeat.llm import decontamination, exact_dedup, html_text, language_id, language_model, mixing, near_dedup, substring_dedup, token_counts, warc
 from chronofeat.session import workspace
 from chronofeat.sources.tables import table_path
 
@@ -79,6 +79,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.remove_repeats(_table(spark, data_dir, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model trained on those outside one fold of seven."""
+    scored = language_model.score_texts(_table(spark, data_dir, "documents"), _fold(7) != 2)
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with identical texts; the largest id stays."""
     return exact_dedup.exact_groups(_table(spark, data_dir, "documents"), keep="largest")
