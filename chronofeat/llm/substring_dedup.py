@@ -4,7 +4,7 @@ Every word starts a suffix. Only suffixes whose first ``length`` words occur aga
 in a deep inner node of the corpus' suffix tree, and such a node's suffixes are the
 occurrences of a maximal repeat's window. The tree is built in parts:
 
-1. Each window names one of its ten-word pieces, the one with the smallest hash. Equal
+1. Each window names one of its six-word pieces, the one with the smallest hash. Equal
    windows name equal pieces, so a suffix whose piece is named at one place only cannot
    be in a deep node. These sparse pieces are counted to leave such suffixes out.
 2. The remaining suffixes are written as paths: codes of their first 5, 10 and
@@ -25,10 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronofeat.llm.exact_dedup import exact_groups
 from chronofeat.llm.words import pieces, run_hashes, split_words, spread_rows, word_hashes
-from chronofeat.session import checkpoint_root
+from chronofeat.session import checkpoint_root, workspace
 
-PIECE = 10
+PIECE = 6
+#: So many removed ranges are broadcast to the texts (about 50 bytes each); more are joined by a shuffle.
+BROADCAST_RANGES = 2_000_000
+#: The end of a range that covers any text.
+WHOLE = 2**31 - 1
 
 
 def _named_pieces(hashes: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,15 +82,15 @@ def _suffixes(texts: DataFrame, length: int, kind: str) -> DataFrame:
                 sought = part.column("named")
                 known = np.unique(sought.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
                 at = at[np.isin(piece, known)]
-                path = (run_hashes(hashes, 5)[at] & np.uint64(0xFFFFFFFF00000000)) | (run_hashes(hashes, PIECE)[at] >> np.uint64(32)) if len(at) else np.zeros(0, np.uint64)
+                path = (run_hashes(hashes, 5)[at] >> np.uint64(48) << np.uint64(16)) | (run_hashes(hashes, 10)[at] >> np.uint64(48)) if len(at) else np.zeros(0, np.uint64)
                 leaf = run_hashes(hashes, length)[at] if len(at) else np.zeros(0, np.uint64)
                 of = spread_rows(bounds)[at]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(path.view(np.int64)), pa.array(leaf.view(np.int64)), part.column("doc_id").take(pa.array(of)), pa.array((at - bounds[of]).astype(np.int32))],
+                    [pa.array(path.astype(np.uint32).view(np.int32)), pa.array(leaf.view(np.int64)), part.column("doc_id").take(pa.array(of)), pa.array((at - bounds[of]).astype(np.int32))],
                     ["path", "leaf", "doc_id", "at"],
                 )
 
-    return texts.mapInArrow(cut, f"path long, leaf long, doc_id {kind}, at int")
+    return texts.mapInArrow(cut, f"path int, leaf long, doc_id {kind}, at int")
 
 
 def _deep_nodes(suffixes: DataFrame, kind: str) -> DataFrame:
@@ -110,14 +115,32 @@ def _deep_nodes(suffixes: DataFrame, kind: str) -> DataFrame:
         if last is not None:
             yield marked(last, "last")
 
-    found = (
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(walk, f"path long, leaf long, doc_id {kind}, at int, role string").checkpoint()
-    )
+    walked = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(walk, f"path int, leaf long, doc_id {kind}, at int, role string")
+    at_end = F.col("role") != "again"
+    folder = workspace(suffixes.sparkSession, "repeats")
+    walked.select(F.when(at_end, F.col("path")).alias("path"), F.when(at_end, F.col("leaf")).alias("leaf"), "doc_id", "at", "role").write.parquet(folder)
+    found = suffixes.sparkSession.read.parquet(folder)
     ends = found.where("role = 'last'").select("path", "leaf", F.struct("doc_id", "at").alias("end"))
     going_on = found.where("role = 'first'").join(ends, ["path", "leaf"]).where(F.col("end") < F.struct("doc_id", "at")).select("doc_id", "at")
     return found.where("role = 'again'").select("doc_id", "at").union(going_on.distinct())
 
 
+def _ranges(repeats: DataFrame, length: int, kind: str) -> DataFrame:
+    """``doc_id, begins, ends``: the words that a document's repeated windows cover, as ranges."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begins, ends = [], []
+            for starts in batch.column("starts"):
+                at = np.unique(starts.values.to_numpy())
+                gaps = np.flatnonzero(np.diff(at) > length) + 1
+                begins.append(at[np.append(0, gaps)])
+                ends.append(at[np.append(gaps, len(at)) - 1] + length)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(begins, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int32()))], ["doc_id", "begins", "ends"])
+
+    return repeats.groupBy("doc_id").agg(F.collect_list("at").alias("starts")).mapInArrow(merge, f"doc_id {kind}, begins array<int>, ends array<int>")
+
+
 def remove_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id, n_words, n_removed, kept_text, kept_sha256``.
 
@@ -127,29 +150,31 @@ def remove_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", te
     space; a null text has none. The kept words are joined by one space. Ids must be
     unique: rows repeated with one id are judged by all their texts together.
     """
-    if length < 2 * PIECE:
-        raise ValueError(f"windows need {2 * PIECE} words at least")
+    if length < 10:
+        raise ValueError("windows need 10 words at least")
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    repeats = _deep_nodes(_suffixes(texts.join(_repeated_pieces(texts, length, kind), "doc_id"), length, kind), kind)
-    starts = repeats.groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
+    # An identical text with a smaller id already starts every window of a later copy, which needs no tree.
+    copies = exact_groups(texts).where("not kept").select("doc_id").distinct()
+    named = _repeated_pieces(texts, length, kind).join(copies, "doc_id", "left_anti")
+    repeats = _deep_nodes(_suffixes(texts.join(named, "doc_id"), length, kind), kind)
+    removed = _ranges(repeats, length, kind).union(copies.select("doc_id", F.array(F.lit(0)), F.array(F.lit(WHOLE)))).checkpoint()
+    if (removed.agg(F.sum(F.size("begins"))).first()[0] or 0) <= BROADCAST_RANGES:
+        removed = F.broadcast(removed)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text"):
                 words, bounds = split_words(part.column("text"))
                 removed, kept = [], []
-                for i, at in enumerate(part.column("starts")):
+                for i, (begins, ends) in enumerate(zip(part.column("begins"), part.column("ends"), strict=True)):
                     own = words.slice(bounds[i], bounds[i + 1] - bounds[i])
                     gone = 0
-                    if at.is_valid:
-                        edges = np.zeros(len(own) + 1, np.int64)
-                        begin = at.values.to_numpy()
-                        begin = begin[begin <= len(own) - length]
-                        np.add.at(edges, begin, 1)
-                        np.add.at(edges, begin + length, -1)
-                        stays = np.cumsum(edges[:-1]) == 0
+                    if begins.is_valid and len(own) >= length:
+                        stays = np.ones(len(own), bool)
+                        for begin, end in zip(begins.as_py(), ends.as_py(), strict=True):
+                            stays[begin:end] = False
                         gone = int(len(own) - stays.sum())
                         own = own.filter(pa.array(stays))
                     removed.append(gone)
@@ -160,4 +185,4 @@ def remove_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", te
                     ["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"],
                 )
 
-    return texts.join(starts, "doc_id", "left").mapInArrow(keep, f"doc_id {kind}, n_words long, n_removed long, kept_text string, kept_sha256 string")
+    return texts.join(removed, "doc_id", "left").mapInArrow(keep, f"doc_id {kind}, n_words long, n_removed long, kept_text string, kept_sha256 string")
