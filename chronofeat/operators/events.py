@@ -59,7 +59,14 @@ STORED_COLUMNS = [
 def _with_validation(raw: DataFrame) -> DataFrame:
     """Raw columns plus payload_json, value and reject_reason (first failing rule)."""
     trimmed = raw.select(*RAW_COLUMNS, P.trimmed(F.col("payload")).alias("_tp"))
-    parsed = trimmed.select("*", F.try_parse_json(F.col("_tp")).alias("_v"))
+    # The parser stops after the first value. In a list, followed by a checksum, a payload
+    # with more text after its value is no valid list or hides the checksum.
+    mark = F.xxhash64("_tp")
+    listed = trimmed.select(
+        "*", F.try_parse_json(F.concat(F.lit("["), F.col("_tp"), F.lit(","), mark.cast("string"), F.lit("]"))).alias("_l")
+    )
+    whole = F.try_variant_get("_l", "$[1]", "bigint") == mark
+    parsed = listed.select("*", F.when(whole, F.try_variant_get("_l", "$[0]", "variant")).alias("_v")).drop("_l")
     v = F.col("_v")
     kind = P.value_kind(v)
     staged = parsed.select(

@@ -278,8 +278,8 @@ def _psi_from_edges(ref: DataFrame, cur: DataFrame, edges: DataFrame, cols: Sequ
     )
     all_bins = edges.select("feature", "edges", F.explode(F.sequence(F.lit(1), F.greatest(F.size("edges") - 1, F.lit(1)))).alias("bin"))
     full = all_bins.join(cnt, ["feature", "bin"], "left").join(n, "feature", "left")
-    ee = F.least(F.greatest(F.coalesce("c_e", F.lit(0)) / F.col("n_e"), F.lit(1e-6)), F.lit(1.0))
-    aa = F.least(F.greatest(F.coalesce("c_a", F.lit(0)) / F.col("n_a"), F.lit(1e-6)), F.lit(1.0))
+    ee = F.least(F.greatest(F.try_divide(F.coalesce("c_e", F.lit(0)), F.col("n_e")), F.lit(1e-6)), F.lit(1.0))
+    aa = F.least(F.greatest(F.try_divide(F.coalesce("c_a", F.lit(0)), F.col("n_a")), F.lit(1e-6)), F.lit(1.0))
     term = (aa - ee) * F.log(aa / ee)
     per = full.groupBy("feature").agg(
         F.sum(term).alias("_s"), F.max(F.size("edges")).alias("_ne"), F.max("n_e").alias("n_e"), F.max("n_a").alias("n_a")
@@ -308,7 +308,7 @@ def ks_table(reference: DataFrame, current: DataFrame, cols: Sequence[str]) -> D
     )
     cum = D.cumulative_counts(counts, "feature", "value", ["ca", "cb"])
     gaps = cum.join(F.broadcast(n), "feature", "inner").select(
-        "feature", F.abs(F.col("cum_ca") / F.col("na") - F.col("cum_cb") / F.col("nb")).alias("gap"),
+        "feature", F.abs(F.try_divide("cum_ca", "na") - F.try_divide("cum_cb", "nb")).alias("gap"),
         "na", "nb",
     )
     per = gaps.groupBy("feature").agg(F.max("gap").alias("ks"), F.max("na").alias("na"), F.max("nb").alias("nb"))

@@ -37,14 +37,10 @@ be re-summed for every row (rows times k).
 Features of the distinct keys are joined back to the caller's key rows, so
 repeated keys and extra key columns survive.
 
-Counts are exact integers. Value sums are exact too: each value is carried as a
-DECIMAL(30,18) (Spark converts a double through its decimal text, so 4.21 is
-exactly 4.21), so prefix, total, running and middle sums and the differences
-between them lose nothing, and the mean is the exact sum rounded once to a
-double, then divided by the count. This makes the mean independent of summation
-order, partitioning and bucket width. Values of magnitude 1e12 or more are summed
-separately as doubles to rule out overflow; for those the middle sum is a
-difference of running double totals.
+Counts are integers, so a running total less an earlier one is exact. Values are
+doubles of any magnitude and are only ever added, never subtracted: a suffix is summed
+from the bucket's end, and the middle adds up whole buckets. A value outside the window
+therefore has no influence on its mean.
 """
 
 from __future__ import annotations
@@ -59,29 +55,18 @@ from chronofeat.functions.featureset import HOUR_US, FeatureSpec
 from chronofeat.functions.timeutil import ceil_div, floor_div
 
 MAX_BUCKET_US = HOUR_US
-EXACT = "decimal(30,18)"
-EXACT_SUM = "decimal(36,18)"
-CUMULATIVE_SUM = "decimal(37,18)"
-EXACT_LIMIT = 1e12
 
 
-def _fit(c: str, col: Column) -> Column:
-    """Exact partial sums are kept at DECIMAL(36,18) so that adding or subtracting two
-    of them fits 38 digits and never loses scale."""
-    return col.cast(EXACT_SUM) if c.startswith("_s") else col
+def _middle(c: str, we, k: int) -> Column:
+    """Total of summary column ``c`` over the buckets b - k + 1 .. b - 1.
 
-
-def _cum(c: str, we, upto: int) -> Column:
-    """Running total of summary column ``c`` over buckets <= b + upto (0 if none).
-
-    Exact sums are held at DECIMAL(37,18), so the difference of two running totals
-    fits 38 digits without losing scale; an entity whose running total of
-    small-magnitude values reached 1e19 fails the job instead of rounding.
+    Counts are the difference of two running totals, which Spark extends row by row.
+    Values are added up afresh for each row, at most k - 1 of them.
     """
-    total = F.sum(c).over(we.rangeBetween(Window.unboundedPreceding, upto))
     if c.startswith("_s"):
-        return F.coalesce(total.cast(CUMULATIVE_SUM), F.lit(0).cast(CUMULATIVE_SUM))
-    return F.coalesce(total, F.lit(0.0) if c.startswith("_g") else F.lit(0))
+        return F.coalesce(F.sum(c).over(we.rangeBetween(1 - k, -1)), F.lit(0.0))
+    upto = lambda n: F.coalesce(F.sum(c).over(we.rangeBetween(Window.unboundedPreceding, n)), F.lit(0))
+    return upto(-1) - upto(-k)
 
 
 def bucket_width(specs: Sequence[FeatureSpec], max_bucket_us: int = MAX_BUCKET_US) -> int:
@@ -104,8 +89,7 @@ def _measures(specs: Sequence[FeatureSpec]):
         if s.kind in ("count", "mean"):
             counts.setdefault(s.event_type, f"_c{len(counts)}")
         if s.kind == "mean":
-            i = len(sums)
-            sums.setdefault(s.event_type, (f"_s{i}", f"_g{i}"))
+            sums.setdefault(s.event_type, f"_s{len(sums)}")
         if s.kind == "recency":
             maxes.setdefault(s.event_type, f"_m{len(maxes)}")
     return counts, sums, maxes
@@ -142,21 +126,11 @@ def window_aggregates(
         t.alias("_t"),
         ceil_div(t, B).alias("_b"),
         *[F.when(_match(ty), F.lit(1)).alias(c) for ty, c in counts.items()],
-        *[
-            col
-            for ty, (c, g) in sums.items()
-            for col in (
-                F.when(_match(ty) & (F.abs("value") < EXACT_LIMIT), F.col("value").cast(EXACT)).alias(c),
-                F.when(_match(ty) & ~(F.abs("value") < EXACT_LIMIT), F.col("value")).alias(g),
-            )
-        ],
+        *[F.when(_match(ty), F.col("value")).alias(c) for ty, c in sums.items()],
         *[F.when(_match(ty), t).alias(c) for ty, c in maxes.items()],
     )
-    additive = list(counts.values()) + [c for pair in sums.values() for c in pair]
-    zero = {
-        c: (F.lit(0) if c.startswith("_c") else F.lit(0).cast(EXACT_SUM) if c.startswith("_s") else F.lit(0.0))
-        for c in additive
-    }
+    additive = [*counts.values(), *sums.values()]
+    zero = {c: F.lit(0) if c.startswith("_c") else F.lit(0.0) for c in additive}
 
     kd = (
         keys.select(F.col(entity_col).alias("_e"), F.unix_micros(F.col(time_col)).alias("_at"))
@@ -174,18 +148,21 @@ def window_aggregates(
         "_e", "_at", F.explode(F.array(*[F.lit(k).cast("bigint") for k in kinds])).alias("_k")
     ).select("_e", "_at", "_k", (F.col("_at") - F.col("_k")).alias("_t"))
     markers = markers.withColumn("_b", ceil_div(F.col("_t"), B))
-    u = ev.unionByName(markers, allowMissingColumns=True)
+    # Only events that share a bucket with a marker are sorted; a daily grid has none.
+    near = ev.join(markers.select("_e", "_b").distinct(), ["_e", "_b"], "left_semi")
+    u = near.unionByName(markers, allowMissingColumns=True)
 
     wb = Window.partitionBy("_e", "_b").orderBy("_t")
     pre = wb.rangeBetween(Window.unboundedPreceding, 0)
-    tot = wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # From the bucket's latest event back to those after the marker.
+    post = Window.partitionBy("_e", "_b").orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, -1)
     windowed = u.select(
         "_e",
         "_b",
         "_at",
         "_k",
-        *[F.coalesce(_fit(c, F.sum(c).over(pre)), zero[c]).alias(f"p{c}") for c in additive],
-        *[F.coalesce(_fit(c, F.sum(c).over(tot)), zero[c]).alias(f"t{c}") for c in additive],
+        *[F.coalesce(F.sum(c).over(pre), zero[c]).alias(f"p{c}") for c in additive],
+        *[F.coalesce(F.sum(c).over(post), zero[c]).alias(f"t{c}") for c in additive],
         *[F.max(c).over(pre).alias(f"p{c}") for c in maxes.values()],
     )
     marked = windowed.where(F.col("_k").isNotNull())
@@ -195,9 +172,7 @@ def window_aggregates(
     for c in additive:
         parts.append(F.max(F.when(F.col("_k") == 0, F.col(f"p{c}"))).alias(f"p{c}"))
         for w in windows:
-            parts.append(
-                F.max(F.when(F.col("_k") == w, _fit(c, F.col(f"t{c}") - F.col(f"p{c}")))).alias(f"s{w}{c}")
-            )
+            parts.append(F.max(F.when(F.col("_k") == w, F.col(f"t{c}"))).alias(f"s{w}{c}"))
     for c in maxes.values():
         parts.append(F.max(F.when(F.col("_k") == 0, F.col(f"p{c}"))).alias(f"p{c}"))
     g = marked.groupBy("_e", "_at").agg(*parts).withColumn("_b", ceil_div(F.col("_at"), B))
@@ -211,7 +186,7 @@ def window_aggregates(
         ev.unionByName(kd.select("_e", "_b"), allowMissingColumns=True)
         .groupBy("_e", "_b")
         .agg(
-            *[F.coalesce(_fit(c, F.sum(c)), zero[c]).alias(c) for c in additive],
+            *[F.coalesce(F.sum(c), zero[c]).alias(c) for c in additive],
             *[F.max(c).alias(c) for c in maxes.values()],
         )
     )
@@ -221,10 +196,7 @@ def window_aggregates(
         k = w // B
         for c in additive:
             if k >= 2:
-                # buckets b-k+1 .. b-1: running totals through b-1 minus through b-k,
-                # two frames from the start of the partition, which Spark evaluates
-                # incrementally (a bounded sliding frame is re-summed for every row)
-                mids.append(_fit(c, _cum(c, we, -1) - _cum(c, we, -k)).alias(f"m{w}{c}"))
+                mids.append(_middle(c, we, k).alias(f"m{w}{c}"))
             else:
                 mids.append(zero[c].alias(f"m{w}{c}"))
     for c in maxes.values():
@@ -256,9 +228,7 @@ def window_aggregates(
             if s.kind == "count":
                 outs.append(n.cast("double").alias(s.name))
                 continue
-            sc, gc = sums[s.event_type]
-            total = window_sum(w, sc).cast("double") + window_sum(w, gc)
-            outs.append(F.when(n > 0, total / n).alias(s.name))
+            outs.append(F.when(n > 0, window_sum(w, sums[s.event_type]) / n).alias(s.name))
             outs.append(n.cast("bigint").alias(f"{s.name}__n"))
         else:
             c = maxes[s.event_type]

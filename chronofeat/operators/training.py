@@ -137,8 +137,8 @@ def standardize(imputed: DataFrame, means: Sequence[float] | None = None, scales
     )
 
 
-def check_trainable(split_df: DataFrame) -> int:
-    """Refuse empty splits and single-class training data; returns n_train."""
+def check_trainable(split_df: DataFrame, all_splits: bool = True) -> int:
+    """Refuse an empty or single-class train split and, unless told otherwise, other empty splits; returns n_train."""
     row = split_df.agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "val").alias("n_val"),
@@ -147,7 +147,7 @@ def check_trainable(split_df: DataFrame) -> int:
     ).take(1)[0]
     if row["n_train"] == 0:
         raise TrainingDataError("empty train split")
-    if row["n_val"] == 0 or row["n_test"] == 0:
+    if all_splits and (row["n_val"] == 0 or row["n_test"] == 0):
         raise TrainingDataError("empty validation or test split")
     if row["pos"] == 0 or row["pos"] == row["n_train"]:
         raise TrainingDataError("the train split has only one class")
@@ -155,7 +155,7 @@ def check_trainable(split_df: DataFrame) -> int:
 
 
 def fit_logistic(standardized_train: DataFrame, names: Sequence[str] = FEATURE_NAMES, n_train: int | None = None,
-                 max_iter: int = 100, tol: float = 1e-12, solver: str = "newton") -> tuple[list[float], float]:
+                 max_iter: int = 100, tol: float = 1e-10, solver: str = "newton") -> tuple[list[float], float]:
     """L2-regularised logistic regression: minimises sum(log loss) + 0.5 * ||coef||^2
     with an unpenalised intercept (inverse strength 1), a strictly convex problem.
 
@@ -199,6 +199,8 @@ def fit_logistic(standardized_train: DataFrame, names: Sequence[str] = FEATURE_N
         beta = beta - step
         if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(beta))):
             break
+    else:
+        raise TrainingDataError(f"the fit did not converge in {max_iter} steps")
     return [float(b) for b in beta[1:]], float(beta[0])
 
 

@@ -470,7 +470,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     split = _split_rows(spark, data_dir).persist()
     try:
-        n_train = TR.check_trainable(split)
+        n_train = TR.check_trainable(split, all_splits=False)
         imp = TR.impute_mean(split)
         means, scales = TR.scaling(imp)
         train = TR.standardize(imp, means, scales).where(F.col("split") == "train").select(*NAMES, "label").persist()

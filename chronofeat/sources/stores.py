@@ -226,6 +226,8 @@ class MetricsLog:
         if not fs.has_data(self.spark, self.root):
             return self.spark.createDataFrame([], METRICS_BASE_SCHEMA)
         df = self.spark.read.option("primitivesAsString", "false").json(self.root)
+        if not df.columns:  # only empty loads so far
+            return self.spark.createDataFrame([], METRICS_BASE_SCHEMA)
         if "logged_at" in df.columns:
             df = df.withColumn("logged_at", F.to_timestamp("logged_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
         return df

@@ -139,3 +139,50 @@ def test_online_upsert_replaces_whole_rows(spark):
     assert rows["a"]["rolling_mean_value_7d"] is None and rows["a"]["feature_set_version"] == "1.0.0"
     assert rows["a"]["last_updated_at"] == now.replace(tzinfo=None) and "extra" not in online.read().columns
     assert rows["b"]["count_clicks_7d"] == 2.0 and online.current_version() == 1
+
+
+def test_writers_keep_each_others_loads(spark):
+    store = EventStore(spark, fresh("writers"))
+    store.append(raw_events(spark, [event("a", "e", "click", T0), event("b", "e", "click", T0)]))
+    third = raw_events(spark, [event("c", "e", "click", T0)])
+    assert store.append(third, policy="rank", writer="stream-1", writer_batch=0) == 3
+    assert store.append(third, policy="rank", writer="stream-1", writer_batch=0) == 3
+    assert store.append(raw_events(spark, [event("d", "e", "view", T0)]), policy="rank", writer="stream-2", writer_batch=0) == 4
+    assert sorted(r["event_id"] for r in store.read().collect()) == ["a", "b", "c", "d"]
+
+
+def test_failed_load_leaves_nothing_visible(spark, monkeypatch):
+    store = EventStore(spark, fresh("crash"))
+    store.append(raw_events(spark, [event("x", "e", "click", T0, 1.0, ingested=ts("2024-01-02 00:00:00"))]))
+
+    def fail(*_):
+        raise OSError("stopped before the commit")
+
+    better = raw_events(spark, [event("x", "e", "click", T0, 2.0)])
+    with monkeypatch.context() as m:
+        m.setattr(store, "_commit", fail)
+        with pytest.raises(OSError):
+            store.append(better, policy="rank")
+    assert store.append(raw_events(spark, [event("y", "e", "view", T0)])) == 2
+    assert {r["event_id"]: r["value"] for r in store.read().collect()} == {"x": 1.0, "y": 0.0}
+
+
+def test_empty_load_reports_no_rows(spark):
+    store = EventStore(spark, fresh("none"))
+    store.append(raw_events(spark, [event("x", "e", "click", T0)]))
+    assert store.append(raw_events(spark, [])) == 0
+    assert store.count() == store.read().count() == 1
+
+
+@pytest.mark.parametrize("rest", [" garbage", "]", "}", '{"value": 2}', ', {"value": 2}'])
+def test_text_after_the_payload_object_is_rejected(spark, rest):
+    # made-up malformed payloads for the test
+    row = E.normalize_events(raw_events(spark, [event("x", "e", "click", T0, payload='{"value": 1}' + rest)])).collect()[0]
+    assert row["reject_reason"] == "bad_payload"
+
+
+def test_quarantined_times_keep_microseconds(spark):
+    times = [T0.replace(microsecond=i) for i in (1, 2)]
+    store = EventStore(spark, fresh("micros"))
+    store.append(raw_events(spark, [event("x", None, "click", at) for at in times]))
+    assert sorted(r["occurred_at"].microsecond for r in store.read_quarantine().collect()) == [1, 2]

@@ -25,19 +25,26 @@ def vec(spark, rows, at=T, entity="e1"):
     return tuple(r[n] for n in FEATURE_NAMES), r["warnings"]
 
 
-def test_no_future_leakage(spark):
-    v, _ = vec(spark, [event("a", "e1", "interaction", T - days(1), 10.0), event("b", "e1", "interaction", T + hours(1), 999.0)])
-    assert v == (10.0, 0.0, None, 0.0)
-
-
-def test_window_start_excludes_old_click(spark):
-    v, _ = vec(spark, [event("a", "e1", "click", T - days(8)), event("b", "e1", "click", T - days(1))])
-    assert v == (None, 1.0, 86400.0, 0.0)
-
-
-def test_order_invariance(spark):
-    a = [event("a", "e1", "click", T - hours(2)), event("b", "e1", "click", T - hours(1))]
-    assert vec(spark, a)[0] == vec(spark, list(reversed(a)))[0] == (None, 2.0, 3600.0, 2.0)
+def test_events_after_the_decision_change_nothing(spark):
+    past = [event("p1", "e1", "interaction", T - hours(30), 2.5), event("p2", "e1", "click", T - hours(5))]
+    later = [event(f"l{i}", "e1", kind, T + US * (i + 1), 70.0) for i, kind in enumerate(("interaction", "click", "view"))]
+    assert vec(spark, past + later) == vec(spark, past)
+
+
+def test_rows_in_any_order_give_the_same_features(spark):
+    rows = [event(f"r{i}", "e1", ("click", "interaction", "view")[i % 3], T - hours(7 * i), i / 8) for i in range(12)]
+    shuffled = rows[1::2] + rows[0::2][::-1]
+    assert vec(spark, shuffled) == vec(spark, rows)
+
+
+@pytest.mark.parametrize("shift", [timedelta(0), timedelta(minutes=17)])
+def test_mean_holds_for_values_of_any_size(spark, shift):
+    at = T + shift
+    huge = event("old", "e1", "interaction", at - days(7) - hours(1) / 4, 1e30)
+    for value in (2e12, 3e-19, -5.0):
+        assert vec(spark, [huge, event("in", "e1", "interaction", at - days(2), value)], at=at)[0][0] == value
+    both = [huge, event("x", "e1", "interaction", at - days(7) + US, 2e12), event("y", "e1", "interaction", at, 4e12)]
+    assert vec(spark, both, at=at)[0][0] == 3e12
 
 
 def test_feature_order():
