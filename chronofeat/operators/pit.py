@@ -37,10 +37,12 @@ be re-summed for every row (rows times k).
 Features of the distinct keys are joined back to the caller's key rows, so
 repeated keys and extra key columns survive.
 
-Counts are integers, so a running total less an earlier one is exact. Values are
-doubles of any magnitude and are only ever added, never subtracted: a suffix is summed
-from the bucket's end, and the middle adds up whole buckets. A value outside the window
-therefore has no influence on its mean.
+Counts are integers, so a running total less an earlier one is exact. Values are only
+ever added, never subtracted: a suffix is summed from the bucket's end, and the middle
+adds up whole buckets. A value outside the window therefore has no influence on its
+mean. Each value is carried as a decimal and a double that holds whatever the decimal
+can't (usually 0), so usual values add up exactly and the mean's last digit, on which
+fingerprints depend, is the same for any partitioning.
 """
 
 from __future__ import annotations
@@ -57,14 +59,23 @@ from chronofeat.functions.timeutil import ceil_div, floor_div
 MAX_BUCKET_US = HOUR_US
 
 
+EXACT = "decimal(28,18)"
+#: Three partial sums of this type add up without losing digits.
+EXACT_SUM = "decimal(36,18)"
+
+
+def _total(c: str, total: Column) -> Column:
+    return F.coalesce(total.cast(EXACT_SUM), F.lit(0).cast(EXACT_SUM)) if c.startswith("_s") else F.coalesce(total, F.lit(0.0 if c.startswith("_g") else 0))
+
+
 def _middle(c: str, we, k: int) -> Column:
     """Total of summary column ``c`` over the buckets b - k + 1 .. b - 1.
 
     Counts are the difference of two running totals, which Spark extends row by row.
     Values are added up afresh for each row, at most k - 1 of them.
     """
-    if c.startswith("_s"):
-        return F.coalesce(F.sum(c).over(we.rangeBetween(1 - k, -1)), F.lit(0.0))
+    if not c.startswith("_c"):
+        return _total(c, F.sum(c).over(we.rangeBetween(1 - k, -1)))
     upto = lambda n: F.coalesce(F.sum(c).over(we.rangeBetween(Window.unboundedPreceding, n)), F.lit(0))
     return upto(-1) - upto(-k)
 
@@ -89,7 +100,7 @@ def _measures(specs: Sequence[FeatureSpec]):
         if s.kind in ("count", "mean"):
             counts.setdefault(s.event_type, f"_c{len(counts)}")
         if s.kind == "mean":
-            sums.setdefault(s.event_type, f"_s{len(sums)}")
+            sums.setdefault(s.event_type, (f"_s{len(sums)}", f"_g{len(sums)}"))
         if s.kind == "recency":
             maxes.setdefault(s.event_type, f"_m{len(maxes)}")
     return counts, sums, maxes
@@ -121,16 +132,18 @@ def window_aggregates(
     windows = sorted({s.window_us for s in specs if s.window_us is not None})
 
     t = F.unix_micros(F.col("occurred_at"))
+    exact = F.col("value").try_cast(EXACT)
+    rest = F.col("value") - F.coalesce(exact.cast("double"), F.lit(0.0))
     ev = events.where(F.col("entity_id").isNotNull() & F.col("occurred_at").isNotNull()).select(
         F.col("entity_id").alias("_e"),
         t.alias("_t"),
         ceil_div(t, B).alias("_b"),
         *[F.when(_match(ty), F.lit(1)).alias(c) for ty, c in counts.items()],
-        *[F.when(_match(ty), F.col("value")).alias(c) for ty, c in sums.items()],
+        *[F.when(_match(ty), x).alias(c) for ty, pair in sums.items() for c, x in zip(pair, (exact, rest), strict=True)],
         *[F.when(_match(ty), t).alias(c) for ty, c in maxes.items()],
     )
-    additive = [*counts.values(), *sums.values()]
-    zero = {c: F.lit(0) if c.startswith("_c") else F.lit(0.0) for c in additive}
+    additive = [*counts.values(), *(c for pair in sums.values() for c in pair)]
+    zero = {c: _total(c, F.lit(None)) for c in additive}
 
     kd = (
         keys.select(F.col(entity_col).alias("_e"), F.unix_micros(F.col(time_col)).alias("_at"))
@@ -161,8 +174,8 @@ def window_aggregates(
         "_b",
         "_at",
         "_k",
-        *[F.coalesce(F.sum(c).over(pre), zero[c]).alias(f"p{c}") for c in additive],
-        *[F.coalesce(F.sum(c).over(post), zero[c]).alias(f"t{c}") for c in additive],
+        *[_total(c, F.sum(c).over(pre)).alias(f"p{c}") for c in additive],
+        *[_total(c, F.sum(c).over(post)).alias(f"t{c}") for c in additive],
         *[F.max(c).over(pre).alias(f"p{c}") for c in maxes.values()],
     )
     marked = windowed.where(F.col("_k").isNotNull())
@@ -186,7 +199,7 @@ def window_aggregates(
         ev.unionByName(kd.select("_e", "_b"), allowMissingColumns=True)
         .groupBy("_e", "_b")
         .agg(
-            *[F.coalesce(F.sum(c), zero[c]).alias(c) for c in additive],
+            *[_total(c, F.sum(c)).alias(c) for c in additive],
             *[F.max(c).alias(c) for c in maxes.values()],
         )
     )
@@ -228,7 +241,8 @@ def window_aggregates(
             if s.kind == "count":
                 outs.append(n.cast("double").alias(s.name))
                 continue
-            outs.append(F.when(n > 0, window_sum(w, sums[s.event_type]) / n).alias(s.name))
+            exact_sum, rest_sum = (window_sum(w, c) for c in sums[s.event_type])
+            outs.append(F.when(n > 0, (exact_sum.cast("double") + rest_sum) / n).alias(s.name))
             outs.append(n.cast("bigint").alias(f"{s.name}__n"))
         else:
             c = maxes[s.event_type]
