@@ -1,7 +1,7 @@
 """Near-duplicate classes from weighted MinHash signatures made of hashed darts.
 
-A text is a weighted set: its five-word shingles, weighted by their counts. Every unit of
-a shingle's weight is a region at which darts are thrown in an order that only its hash
+A text is a weighted set: its five-word shingles, each weighing 1 and 1 more for every
+doubling of its count. Every unit of a shingle's weight is a region at which darts are thrown in an order that only its hash
 fixes; each dart falls on one of the signature's coordinates, and each coordinate keeps
 the dart with the earliest rank. A text with total weight W needs only the darts up to a
 rank in proportion to 1 / W, so most units of a long text are settled by one hash. Two
@@ -11,7 +11,8 @@ Bands of coordinates give candidate buckets. Within a bucket all texts are compa
 its smallest member, whole texts and exactly. Where that leaves a bucket in several
 classes, each text outside the smallest member's class is compared with all texts of
 other classes. So no similar pair that shares a bucket is missed, and a large class
-never spreads out into all its pairs.
+never spreads out into all its pairs. Before texts are compared, a parity sketch of each
+sets a lower bound to how much they differ; pairs beyond the limit by that bound go.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from chronofeat.llm.words import mixed, pieces, shingles, spread_rows
 from chronofeat.session import checkpoint_root
 
 BANDS, ROWS = 24, 5
+PARITY_LONGS = 8
 
 
 def dart_signatures(units: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
@@ -74,15 +76,38 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys
 
 
+def parity_sketches(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text, which of 512 cells hold an odd number of its units, as 8 longs.
+
+    The cells in which two sketches differ are at most as many as the units that only one text has.
+    """
+    cells, texts = 64 * PARITY_LONGS, len(bounds) - 1
+    cell = spread_rows(bounds) * cells + (units % np.uint64(cells)).astype(np.int64)
+    odd = np.bincount(cell, minlength=texts * cells).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(texts, PARITY_LONGS)
+
+
+def may_be_similar(similarity: float) -> F.Column:
+    """False only where ``a_sketch`` and ``b_sketch`` prove a similarity below the limit."""
+    a, b = F.col("a_sketch"), F.col("b_sketch")
+    cells = sum((F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(PARITY_LONGS)), F.lit(0))
+    differing = F.greatest(cells.cast("long"), F.abs(a["weight"] - b["weight"]))
+    return differing <= F.lit((1 - similarity) / (1 + similarity) + 1e-9) * (a["weight"] + b["weight"])
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.reshape(-1)))
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in pieces(batch, "text"):
             units, bounds, keys = shingles(part.column("text"))
             bands = band_keys(dart_signatures(units, bounds, BANDS * ROWS), BANDS, ROWS).view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.reshape(-1)))
-            keys = keys.view(np.int64)
+            keys, weight = keys.view(np.int64), np.diff(bounds)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(np.diff(bounds) > 0), lists], ["doc_id", "k1", "k2", "has_words", "bands"]
+                [part.column("doc_id"), pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(weight), _lists(parity_sketches(units, bounds)), _lists(bands)],
+                ["doc_id", "k1", "k2", "weight", "parity", "bands"],
             )
 
 
@@ -122,15 +147,26 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     checkpoint_root(spark)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    signed = texts.mapInArrow(_signed, f"doc_id {kind}, k1 long, k2 long, has_words boolean, bands array<long>").checkpoint()
+    signed = texts.mapInArrow(_signed, f"doc_id {kind}, k1 long, k2 long, weight long, parity array<long>, bands array<long>").checkpoint()
     # Texts of the same words go on as one, under the smallest id.
-    alike = signed.where("has_words").groupBy("k1", "k2").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
+    alike = (
+        signed.where("weight > 0")
+        .groupBy("k1", "k2")
+        .agg(F.min(F.struct("doc_id", F.struct("weight", "parity").alias("sketch"), "bands")).alias("text"))
+        .select("k1", "k2", F.col("text.doc_id").alias("first"), "text.sketch", "text.bands")
+        .checkpoint()
+    )
+
+    def sketches(col: str) -> DataFrame:
+        return alike.select(F.col("first").alias(col), F.col("sketch").alias(f"{col}_sketch"))
+
     buckets = alike.select("first", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("first").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = buckets.join(shared.drop("n"), "band").checkpoint()
 
     with_leader = members.where("first <> leader").select(F.col("first").alias("a"), F.col("leader").alias("b")).distinct()
-    links = similar_pairs(with_leader, texts, similarity).checkpoint()
+    likely = with_leader.join(sketches("a"), "a").join(sketches("b"), "b").where(may_be_similar(similarity)).select("a", "b")
+    links = similar_pairs(likely, texts, similarity).checkpoint()
     classes = connected(links)
 
     def placed(col: str) -> DataFrame:
@@ -142,9 +178,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
         .select("band", "first", F.coalesce("first_class", "first").alias("own"), F.coalesce("leader_class", "leader").alias("main"), "leader")
     )
     outside = labelled.where("own <> main").select("band", F.col("first").alias("b"), F.col("own").alias("b_class"))
+    others = labelled.where("first <> leader").select("band", F.col("first").alias("a"), F.col("own").alias("a_class"))
     across = (
-        outside.join(labelled.where("first <> leader").select("band", F.col("first").alias("a"), F.col("own").alias("a_class")), "band")
-        .where("a_class <> b_class")
+        outside.join(sketches("b"), "b")
+        .join(others.join(sketches("a"), "a"), "band")
+        .where((F.col("a_class") != F.col("b_class")) & may_be_similar(similarity))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
@@ -153,9 +191,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
         classes = connected(links.union(more))
     final = alike.select("k1", "k2", "first").join(placed("first"), "first", "left").select("k1", "k2", F.coalesce("first_class", "first").alias("class"))
     return (
-        signed.select("doc_id", "k1", "k2", "has_words")
+        signed.select("doc_id", "k1", "k2", "weight")
         .join(final, ["k1", "k2"], "left")
-        .select("doc_id", F.when(F.col("has_words"), F.col("class")).otherwise(F.col("doc_id")).alias("class_id"))
+        .select("doc_id", F.when(F.col("weight") > 0, F.col("class")).otherwise(F.col("doc_id")).alias("class_id"))
         .withColumn("kept", F.col("doc_id") == F.col("class_id"))
     )
 
