@@ -30,8 +30,8 @@ from chronofeat.llm.words import pieces, run_hashes, split_words, spread_rows, w
 from chronofeat.session import checkpoint_root, workspace
 
 PIECE = 6
-#: So many removed ranges are broadcast to the texts (about 50 bytes each); more are joined by a shuffle.
-BROADCAST_RANGES = 2_000_000
+#: So many small rows, ids or removed ranges of about 50 bytes each, are broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 #: The end of a range that covers any text.
 WHOLE = 2**31 - 1
 
@@ -52,8 +52,11 @@ def _named_pieces(hashes: np.ndarray, bounds: np.ndarray, length: int) -> tuple[
     return at, best[at], place[at]
 
 
-def _repeated_pieces(docs: DataFrame, length: int, kind: str) -> DataFrame:
-    """``doc_id, named``: the pieces of each document that the corpus has at two places or more."""
+def _repeated_pieces(docs: DataFrame, copies: DataFrame, length: int, kind: str) -> DataFrame:
+    """``doc_id, named``: the pieces of each document that the corpus without ``copies`` has at two places or more.
+
+    A document counts its own places of a piece beforehand, so a line that it repeats is one row.
+    """
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,11 +65,18 @@ def _repeated_pieces(docs: DataFrame, length: int, kind: str) -> DataFrame:
                 at, piece, place = _named_pieces(word_hashes(words), bounds, length)
                 new = np.ones(len(at), bool)
                 new[1:] = place[1:] != place[:-1]
-                of = spread_rows(bounds)[at[new]]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(of)), pa.array(piece[new].view(np.int64))], ["doc_id", "piece"])
+                of, piece = spread_rows(bounds)[at[new]], piece[new]
+                order = np.lexsort((piece, of))
+                of, piece = of[order], piece[order]
+                first = np.ones(len(of), bool)
+                first[1:] = (of[1:] != of[:-1]) | (piece[1:] != piece[:-1])
+                places = np.diff(np.append(np.flatnonzero(first), len(of)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(of[first])), pa.array(piece[first].view(np.int64)), pa.array(places)], ["doc_id", "piece", "places"]
+                )
 
-    named = docs.mapInArrow(name, f"doc_id {kind}, piece long")
-    again = named.groupBy("piece").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("piece")
+    named = docs.mapInArrow(name, f"doc_id {kind}, piece long, places long").join(copies, "doc_id", "left_anti")
+    again = named.groupBy("piece").agg(F.sum("places").alias("n")).where("n > 1").select("piece")
     return named.join(again, "piece").groupBy("doc_id").agg(F.collect_set("piece").alias("named"))
 
 
@@ -156,11 +166,13 @@ def remove_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     # An identical text with a smaller id already starts every window of a later copy, which needs no tree.
-    copies = exact_groups(texts).where("not kept").select("doc_id").distinct()
-    named = _repeated_pieces(texts, length, kind).join(copies, "doc_id", "left_anti")
+    copies = exact_groups(texts).where("not kept").select("doc_id").distinct().checkpoint()
+    if copies.count() <= BROADCAST_ROWS:
+        copies = F.broadcast(copies)
+    named = _repeated_pieces(texts, copies, length, kind)
     repeats = _deep_nodes(_suffixes(texts.join(named, "doc_id"), length, kind), kind)
     removed = _ranges(repeats, length, kind).union(copies.select("doc_id", F.array(F.lit(0)), F.array(F.lit(WHOLE)))).checkpoint()
-    if (removed.agg(F.sum(F.size("begins"))).first()[0] or 0) <= BROADCAST_RANGES:
+    if (removed.agg(F.sum(F.size("begins"))).first()[0] or 0) <= BROADCAST_ROWS:
         removed = F.broadcast(removed)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
