@@ -56,10 +56,13 @@ class FeatureSet:
     def names(self) -> list[str]:
         return [f.name for f in self.features]
 
+    def definitions(self) -> str:
+        """The ordered specs as key-sorted JSON."""
+        return json.dumps([asdict(f) for f in self.features], sort_keys=True)
+
     def manifest_hash(self) -> str:
-        """First 12 hex digits of SHA-256 over the key-sorted JSON of the ordered specs."""
-        body = json.dumps([asdict(f) for f in self.features], sort_keys=True)
-        return hashlib.sha256(body.encode("utf-8")).hexdigest()[:12]
+        """First 12 hex digits of SHA-256 over the definitions."""
+        return hashlib.sha256(self.definitions().encode("utf-8")).hexdigest()[:12]
 
 
 # The default entity feature set: names, order and version are part of the model
@@ -77,6 +80,18 @@ DEFAULT_FEATURE_SET = FeatureSet(
 
 FEATURE_NAMES = DEFAULT_FEATURE_SET.names
 
+# Purchase behaviour over longer windows, versioned apart from the default set.
+PURCHASE_FEATURE_SET = FeatureSet(
+    feature_set_id="purchase_entity_features",
+    version="2.0.0",
+    features=(
+        FeatureSpec("mean_purchase_value_30d", "mean", "purchase", 30 * DAY_US),
+        FeatureSpec("count_views_14d", "count", "view", 14 * DAY_US),
+        FeatureSpec("recency_seconds_since_last_purchase", "recency", "purchase", None),
+        FeatureSpec("count_events_72h", "count", None, 3 * DAY_US),
+    ),
+)
+
 # Warnings attached to a computed vector, in this order, when the named feature is NULL.
 WARNING_NO_INTERACTIONS = "no_interactions_in_7d_window"
 WARNING_NO_CLICKS = "no_click_history"

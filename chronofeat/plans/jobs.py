@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofeat.functions.featureset import DAY_US, DEFAULT_FEATURE_SET, FEATURE_NAMES
+from chronofeat.functions.featureset import DAY_US, DEFAULT_FEATURE_SET, FEATURE_NAMES, PURCHASE_FEATURE_SET, FeatureSet
 from chronofeat.functions.fingerprint import feature_vector_id as fingerprint
 from chronofeat.functions.timeutil import utc
 from chronofeat.operators import events as E
@@ -27,7 +27,7 @@ from chronofeat.operators import training as TR
 from chronofeat.plans import pipelines as PL
 from chronofeat.session import join_path, workspace
 from chronofeat.sources.event_store import EventStore
-from chronofeat.sources.stores import MetricsLog, ModelStore, OfflineStore, OnlineStore, PredictionStore
+from chronofeat.sources.stores import FeatureSetStore, MetricsLog, ModelStore, OfflineStore, OnlineStore, PredictionStore
 from chronofeat.sources.tables import load_table
 
 DEFAULT_AS_OF = "2025-02-15 00:00:00"
@@ -143,6 +143,20 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.point_in_time_features(_stored(spark, data_dir), _keys(spark, data_dir))
 
 
+def feature_set_versions(spark: SparkSession, data_dir: str, feature_set: FeatureSet = PURCHASE_FEATURE_SET) -> DataFrame:
+    """Record a feature set and compute it at every decision key, next to the default set."""
+    FeatureSetStore(spark, workspace(spark, "feature-sets")).record(feature_set)
+    feats = FT.point_in_time_features(_stored(spark, data_dir), _keys(spark, data_dir), feature_set)
+    return feats.select(
+        "entity_id",
+        "as_of_ts",
+        F.lit(feature_set.feature_set_id).alias("feature_set_id"),
+        "feature_set_version",
+        F.lit(feature_set.manifest_hash()).alias("definition_hash"),
+        *feature_set.names,
+    )
+
+
 def entity_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grid_keys(_stored(spark, data_dir))
 
@@ -507,27 +521,44 @@ def train_model(spark: SparkSession, data_dir: str, model_version: str | None =
     return trained.row.select(*_MODEL_COLUMNS)
 
 
-def train_from_events(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
-    """Ingest, materialise the daily snapshot, label, split, fit, evaluate, register."""
-    root = workspace(spark, "train-from-events")
+def _train_from_events(spark, data_dir, root, model_version) -> tuple[PL.TrainedModel, DataFrame, OfflineStore, ModelStore]:
+    """Store events, a snapshot and a promoted model under ``root``."""
     store = EventStore(spark, join_path(root, "events"))
     PL.ingest(store, _raw(spark, data_dir))
     stored = store.read()
     offline = OfflineStore(spark, join_path(root, "offline"))
     job, snap = PL.materialize_snapshot(offline, stored, _grid_keys(stored))
     labeled = TR.attach_labels(snap, _labels(spark, data_dir))
+    models = ModelStore(spark, join_path(root, "models"))
     trained = PL.train_model(
         spark,
         labeled,
         model_version=model_version,
         dataset_version=job,
-        model_store=ModelStore(spark, join_path(root, "models")),
+        model_store=models,
         manifest_out=join_path(root, "manifest"),
         metrics_log=MetricsLog(spark, join_path(root, "metrics")),
     )
+    return trained, stored, offline, models
+
+
+def train_from_events(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
+    """Ingest, materialise the daily snapshot, label, split, fit, evaluate, register."""
+    trained, *_ = _train_from_events(spark, data_dir, workspace(spark, "train-from-events"), model_version)
     return trained.row.select("model_version", "feature_names", "mean", "scale", "coef", "intercept", "metrics")
 
 
+def train_then_score_snapshot(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
+    """Train and promote a model from raw events, then score the latest stored snapshot's keys with the promoted model."""
+    root = workspace(spark, "train-then-score")
+    _, stored, offline, models = _train_from_events(spark, data_dir, root, model_version)
+    registry = models.models()
+    model = M.model_row(registry, M.production_version(models.promotions(), registry))
+    keys = offline.read(None).select("entity_id", "as_of_ts")
+    _, run = PL.score_and_store(PredictionStore(spark, join_path(root, "predictions")), stored, keys, model)
+    return run
+
+
 def evaluate_model(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
     model = _production_row(spark, data_dir) if model_version is None else M.model_row(_registry(spark, data_dir), model_version)
     return TR.evaluate_model(_split_rows(spark, data_dir), model)

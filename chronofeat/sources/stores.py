@@ -233,6 +233,32 @@ class MetricsLog:
         return df
 
 
+FEATURE_SET_SCHEMA = "feature_set_id string, feature_set_version string, definition_hash string, definitions string, recorded_at timestamp"
+
+
+class FeatureSetStore:
+    """The recorded feature sets; definitions never change under an id and version."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def read(self) -> DataFrame:
+        if not fs.has_data(self.spark, self.root):
+            return self.spark.createDataFrame([], FEATURE_SET_SCHEMA)
+        return self.spark.read.schema(FEATURE_SET_SCHEMA).parquet(self.root)
+
+    def record(self, feature_set) -> None:
+        """Record ``feature_set``; once recorded, the same definitions add nothing and others are refused."""
+        same = (F.col("feature_set_id") == feature_set.feature_set_id) & (F.col("feature_set_version") == feature_set.version)
+        known = self.read().where(same).first()
+        if known is None:
+            rec = (feature_set.feature_set_id, feature_set.version, feature_set.manifest_hash(), feature_set.definitions(), datetime.now(timezone.utc))
+            self.spark.createDataFrame([rec], FEATURE_SET_SCHEMA).coalesce(1).write.mode("append").parquet(self.root)
+        elif known["definition_hash"] != feature_set.manifest_hash():
+            raise ValueError(f"{feature_set.feature_set_id} {feature_set.version} is recorded with other definitions; use a new version")
+
+
 MODEL_TABLE_SCHEMA = (
     "model_version string, feature_set_id string, feature_set_version string, training_dataset_version string, "
     "feature_names array<string>, mean array<double>, scale array<double>, coef array<double>, intercept double, "

@@ -62,3 +62,18 @@ def test_single_class_is_refused(spark):
     df = spark.createDataFrame([("train", 0), ("train", 0), ("val", 1), ("test", 0)], "split string, label int")
     with pytest.raises(TR.TrainingDataError):
         TR.check_trainable(df)
+
+
+def test_snapshot_is_scored_with_the_model_just_trained(spark, sf0001):
+    from chronofeat.plans import jobs
+
+    run = jobs.train_then_score_snapshot(spark, sf0001, model_version="fresh").toPandas()
+    model = jobs.train_from_events(spark, sf0001).collect()[0]
+    assert set(run.model_version) == {"fresh"} and run.materialization_job_id.nunique() == 1
+    assert len(run) == len(run.drop_duplicates(["entity_id", "as_of_ts"])) == jobs.entity_time_grid(spark, sf0001).count()
+    X = run[[f"feat_{n}" for n in FEATURE_NAMES]].to_numpy(float)
+    z = model["intercept"] + ((X - model["mean"]) / model["scale"]) @ np.array(model["coef"])
+    known = ~np.isnan(X).any(axis=1)
+    assert 0 < known.sum() < len(run)
+    assert np.allclose(run.proba_pos[known], 1 / (1 + np.exp(-z[known])), atol=1e-6)
+    assert (run.prediction[~known] == -1).all() and run.proba_pos[~known].isna().all()
