@@ -1,11 +1,11 @@
-"""Near-duplicate classes from weighted MinHash signatures made of hashed darts.
+"""Near-duplicate classes from MinHash signatures made of hashed darts.
 
-A text is a weighted set: its five-word shingles, each weighing 1 and 1 more for every
-doubling of its count. Every unit of a shingle's weight is a region at which darts are thrown in an order that only its hash
-fixes; each dart falls on one of the signature's coordinates, and each coordinate keeps
-the dart with the earliest rank. A text with total weight W needs only the darts up to a
-rank in proportion to 1 / W, so most units of a long text are settled by one hash. Two
-texts agree in a coordinate with the probability of their weighted Jaccard similarity.
+A text is the set of its different five-word shingles. Darts are thrown at every shingle in
+an order that only its hash fixes; each dart falls on one of the signature's coordinates,
+and each coordinate keeps the dart with the earliest rank. A text with W shingles needs
+only the darts up to a rank in proportion to 1 / W, so most shingles of a long text are
+settled by one hash. Two texts agree in a coordinate with the probability of their Jaccard
+similarity, the share of their shingles that both have.
 
 Bands of coordinates give candidate buckets. Within a bucket all texts are compared with
 its smallest member, whole texts and exactly. Where that leaves a bucket in several
@@ -112,7 +112,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``a, b`` pairs whose texts have at least that weighted Jaccard similarity of shingles."""
+    """The ``a, b`` pairs whose texts have at least that Jaccard similarity of shingles."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, other = None, None
@@ -136,9 +136,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id, class_id, kept``.
 
-    A class holds the texts that chains of links join; a link is a weighted Jaccard
-    similarity of at least ``similarity`` between the five-word shingles of two whole
-    texts. Its id is its smallest document id, and that document is kept. Words are runs
+    A class holds the texts that chains of links join; a link is a Jaccard similarity of
+    at least ``similarity`` between the sets of five-word shingles of two whole texts. Its id is its smallest document id, and that document is kept. Words are runs
     of digits, letters and characters beyond ASCII, without regard to case in A-Z. Texts
     without words, null ones among them, are a class each. Rows repeated with one id
     share a class. Two texts at the limit of 0.8 share a bucket with probability 0.9999.

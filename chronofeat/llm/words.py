@@ -96,10 +96,9 @@ def spread_rows(bounds: np.ndarray) -> np.ndarray:
 def shingles(texts: pa.Array, length: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``length`` lower-cased words, the bounds of the texts in them, and 2 keys a text.
 
-    A shingle that a text holds n times weighs 1 + floor(log2(n)), so a line repeated a
-    hundred times doesn't outweigh all else. It is given as so many different hashes: the
-    size of two sets' intersection is the sum of the smaller weights. A text with fewer
-    words, but not none, is one shingle. The keys are equal for equal sequences of words.
+    Each different shingle of a text is given once, however often the text repeats it. A
+    text with fewer words, but not none, is one shingle. The keys are equal for equal
+    sequences of words.
     """
     words, bounds = split_words(texts, ALPHANUMERIC, lower=True)
     hashes, sizes = word_hashes(words), np.diff(bounds)
@@ -121,7 +120,4 @@ def shingles(texts: pa.Array, length: int = 5) -> tuple[np.ndarray, np.ndarray,
     runs = runs[order]
     fresh = np.ones(len(runs), bool)
     fresh[1:] = (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])
-    number = np.arange(len(runs)) - np.maximum.accumulate(np.where(fresh, np.arange(len(runs)), 0)) if len(runs) else np.zeros(0, np.int64)
-    heavier = (number & (number + 1)) == 0  # the weight grows with the 1st, 2nd, 4th, 8th ... occurrence
-    units = mixed(runs + number.astype(np.uint64) * _FACTOR)[heavier]
-    return units, np.concatenate([[0], np.cumsum(heavier)])[out], keys
+    return runs[fresh], np.concatenate([[0], np.cumsum(fresh)])[out], keys
