@@ -43,8 +43,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a mix of the corpus' own size takes from each document, sources weighing 5, 2, 1 in turn."""
-    return mixing.mix(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    """The blocks of a mix of the corpus' own size, by shard and slot, sources weighing 5, 2, 1 in turn."""
+    return mixing.mixed_blocks(_table(spark, data_dir, "documents"))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

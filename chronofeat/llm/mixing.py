@@ -6,7 +6,7 @@ slot. The slots of a source fall to the output shards by a multinomial draw. Slo
 a source reads the block that a pseudorandom permutation of the source's block numbers
 gives for k; a source that must be repeated starts over with a new permutation, so no
 block is used a second time before all others were used once. Slots and blocks meet in
-a join on the block number.
+a join on the block number, which gives each slot its words.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def _permuted(k: Column, n: Column, seed: Column) -> Column:
 
 
 def draw_slots(targets: DataFrame, block_words: int = 512, shard_slots: int = 65536, seed: int = 7) -> DataFrame:
-    """``rank, slot, shard, block, slot_words``: which block each slot of the mix reads, and how many of its words.
+    """``source, rank, slot, shard, block, slot_words``: which block each slot of the mix reads, and how many of its words.
 
     A source's slots add up to its target, rounded to whole words: only the last slot
     may stop inside its block. The short block at a source's end always comes last.
@@ -93,6 +93,7 @@ def draw_slots(targets: DataFrame, block_words: int = 512, shard_slots: int = 65
     whole = F.col("blocks") - 1
     available = F.when(F.col("round") < F.col("rounds"), size).otherwise(F.col("rest"))
     return slots.select(
+        "source",
         "rank",
         "slot",
         F.pmod(F.xxhash64(F.lit(seed), "rank", "slot"), F.col("shards")).alias("shard"),
@@ -103,33 +104,92 @@ def draw_slots(targets: DataFrame, block_words: int = 512, shard_slots: int = 65
     )
 
 
-def block_pieces(sizes: DataFrame, block_words: int = 512, spread: int = 1024) -> DataFrame:
-    """``source, doc_id, block, first_word, end_word``: where each document lies in its source's blocks.
+def source_blocks(docs: DataFrame, targets: DataFrame, block_words: int = 512, spread: int = 1024) -> DataFrame:
+    """``rank, block, parts``: each source's words in blocks, from the columns ``doc_id, source, text``.
 
+    A part is what a block has of one document: ``first_word, doc_id, n_words, text``.
     Documents follow one another by a hash of their id, then by id. Running sums are
     taken within ``spread`` parts of each source and then over the parts, so a source
     with a third of all documents is not summed in one task.
     """
-    placed = sizes.where("size > 0").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(spread)))
-    parts = placed.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
-    over_parts = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
-    starts = parts.select(
-        F.col("source").alias("s"), F.col("part").alias("p"), (F.sum("part_size").over(over_parts) - F.col("part_size")).alias("part_start")
+    key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key")  # equal for null sources
+    placed = (
+        docs.select("doc_id", "text", key, F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"))
+        .where("size > 0")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(spread)))
+    )
+    over_parts = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    starts = (
+        placed.groupBy("key", "part")
+        .agg(F.sum("size").alias("part_size"))
+        .withColumn("part_start", F.sum("part_size").over(over_parts) - F.col("part_size"))
+        .join(targets.select(key, "rank"), "key")
+        .drop("part_size")
     )
-    inside = Window.partitionBy("source", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("key", "part").orderBy("doc_id", "size", F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, 0)
     begun = (
         placed.withColumn("within", F.sum("size").over(inside) - F.col("size"))
-        .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
+        .join(starts, ["key", "part"])
         .withColumn("start", F.col("part_start") + F.col("within"))
         .withColumn("end", F.col("start") + F.col("size"))
+        .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     )
-    base = F.col("block") * block_words
-    return begun.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words)))).select(
-        "source",
-        "doc_id",
-        "block",
-        (F.greatest("start", base) - base).alias("first_word"),
-        (F.least("end", base + block_words) - base).alias("end_word"),
+
+    def cut(block: Column) -> Column:
+        first = F.greatest(F.col("start"), block * block_words)
+        n = F.least(F.col("end"), (block + 1) * block_words) - first
+        words = F.slice("words", (first - F.col("start") + 1).cast("int"), n.cast("int"))
+        return F.struct(
+            block.alias("block"),
+            F.struct((first - block * block_words).alias("first_word"), "doc_id", n.alias("n_words"), F.array_join(words, " ").alias("text")).alias("piece"),
+        )
+
+    numbers = F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words))
+    return (
+        begun.select("rank", F.explode(F.transform(numbers, cut)).alias("cut"))
+        .groupBy("rank", F.col("cut.block").alias("block"))
+        .agg(F.sort_array(F.collect_list("cut.piece")).alias("parts"))
+    )
+
+
+def mixed_blocks(
+    docs: DataFrame,
+    weights: tuple[float, ...] = (5, 2, 1),
+    max_repeats: int = 3,
+    block_words: int = 512,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """The mix, one row per slot: ``shard, source, slot, n_words, text, documents``.
+
+    ``text`` has the words of the slot's block with one space between them, and
+    ``documents`` lists the ``doc_id, n_words`` that they come from, in order. Each source
+    has as many words in all rows as its target, so a block of a source that must be
+    repeated stands in several slots. Null sources form one source. The draw depends only
+    on the rows, so reruns agree.
+    """
+    given = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    targets = source_targets(document_sizes(given), weights, max_repeats)
+
+    def shortened(part: Column) -> Column:
+        n = F.least(part["n_words"], F.col("slot_words") - part["first_word"])
+        text = F.when(n == part["n_words"], part["text"]).otherwise(F.array_join(F.slice(F.split(part["text"], " "), 1, n.cast("int")), " "))
+        return F.struct(part["doc_id"].alias("doc_id"), n.alias("n_words"), text.alias("text"))
+
+    used = F.transform(F.filter("parts", lambda part: part["first_word"] < F.col("slot_words")), shortened)
+    return (
+        source_blocks(given, targets, block_words)
+        .join(draw_slots(targets, block_words), ["rank", "block"])
+        .select("shard", "source", "slot", F.col("slot_words").alias("n_words"), used.alias("used"))
+        .select(
+            "shard",
+            "source",
+            "slot",
+            "n_words",
+            F.array_join("used.text", " ").alias("text"),
+            F.transform("used", lambda part: F.struct(part["doc_id"].alias("doc_id"), part["n_words"].alias("n_words"))).alias("documents"),
+        )
     )
 
 
@@ -144,7 +204,7 @@ def mix(
 ) -> DataFrame:
     """One row per document: ``doc_id, source, size, source_size, target, taken``.
 
-    ``taken`` counts the words that the mix takes from the document, repeats included;
+    ``taken`` counts the words that ``mixed_blocks`` has of the document, repeats included;
     it is at most ``max_repeats`` times its size. Null sources form one source, texts
     that are null or have no words take part with size 0. The draw depends only on the
     rows, so reruns agree. Rows repeated with one id share the words taken from that id
@@ -152,15 +212,8 @@ def mix(
     """
     sizes = document_sizes(docs, id_col, text_col, source_col)
     targets = source_targets(sizes, weights, max_repeats)
-    pieces = block_pieces(sizes, block_words).join(
-        targets.select(F.col("source").alias("s"), "rank"), F.col("source").eqNullSafe(F.col("s"))
-    )
-    overlap = F.greatest(F.lit(0), F.least("end_word", "slot_words") - F.col("first_word"))
-    taken = (
-        pieces.join(draw_slots(targets, block_words), ["rank", "block"])
-        .groupBy("doc_id")
-        .agg(F.sum(overlap).alias("words"))
-    )
+    blocks = mixed_blocks(docs, weights, max_repeats, block_words, id_col, text_col, source_col)
+    taken = blocks.select(F.inline("documents")).groupBy("doc_id").agg(F.sum("n_words").alias("words"))
     copies = sizes.groupBy("doc_id").agg(F.sum("size").alias("id_size"))
     return (
         sizes.join(copies.join(taken, "doc_id", "left"), "doc_id")

@@ -1,4 +1,4 @@
-"""The training corpus pipeline: from raw documents to the words that a mix takes from each.
+"""The training corpus pipeline: from raw documents to the blocks of text of a mix.
 
 ``run`` applies the stages to the table ``documents`` in turn. Each stage's result is
 written to the shared checkpoint folder and read again, so a lost executor costs one
@@ -38,9 +38,8 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the mix takes words from, with how many it takes."""
-    taken = mixing.mix(docs).where("taken > 0").select("doc_id", "size", "taken")
-    return docs.join(taken, "doc_id")
+    """The mix of the documents' sources: blocks of text by output shard and slot."""
+    return mixing.mixed_blocks(docs)
 
 
 STAGES = [
@@ -53,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last stage's documents: their columns, ``size`` in words and the words ``taken``."""
+    """The last stage's blocks: ``shard, source, slot, n_words, text`` and the ``documents`` they come from."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     folder = workspace(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
