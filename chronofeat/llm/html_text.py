@@ -7,7 +7,9 @@ over the pages and make a node unimportant; contents of single pages make it imp
 Blocks of unimportant nodes are left out of each page.
 
 Elements that state their purpose need no statistics: menus, footers, forms, adverts and
-the like have no importance, articles and main parts have full importance.
+the like have no importance, articles and main parts have full importance. A class name
+or id states a purpose only as a whole. One that merely begins or ends with such a word,
+as "related-work" does, leaves the decision to the tree, inside articles too.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes".split(
 CONTENT = frozenset("article main".split())
 ASIDE = frozenset("head nav footer aside form script style noscript template textarea title iframe object select button svg dialog menu noembed noframes".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar".split())
-#: Class names and ids that state such a purpose, whole or as the first or last part of a name.
+#: Class names and ids that state such a purpose as a whole, and hint at it as the first or last part of a name.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer login menu nav navbar navigation newsletter notice notices pager pagination popup promo promoted related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
@@ -39,22 +41,29 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
 
 
+def _hints(names: str) -> bool:
+    """Whether one of the names begins or ends with a word that states a purpose."""
+    parts = [re.split("[-_]+", name) for name in names.lower().split()]
+    return any(x[0] in ASIDE_NAMES or x[-1] in ASIDE_NAMES and x[0] not in ("has", "with", "no") for x in parts)
+
+
 def _purpose(tag: str, attributes: dict[str, str], inside: int) -> int:
-    """-1: never content; 1: content; else as the element around it."""
+    """-1: never content; 1: content; 2: as the tree says, within content; else as the element around it."""
     if inside < 0 or tag in ASIDE or tag == "header" and inside == 0 or attributes.get("role", "").lower() in ASIDE_ROLES:
         return -1
     if tag in CONTENT or attributes.get("role", "").lower() == "main":
         return 1
     if tag not in ("html", "body"):
-        for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split():
-            parts = re.split("[-_]+", name)
-            if name in ASIDE_NAMES or parts[0] in ASIDE_NAMES or parts[-1] in ASIDE_NAMES and parts[0] not in ("has", "with", "no"):
-                return -1
+        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        if not ASIDE_NAMES.isdisjoint(names.lower().split()):
+            return -1
+        if inside == 1 and _hints(names):
+            return 2
     return inside
 
 
 def blocks(html: str | None) -> list[tuple[str, str, int, str]]:
-    """The text blocks of a page in order: path, inline tags used, purpose (0 or 1) and text."""
+    """The text blocks of a page in order: path, inline tags used, purpose (1 for content, else the tree decides) and text."""
     html = html or ""
     found: list[tuple[str, str, int, str]] = []
     stack: list[tuple[str, str, int]] = [("", "", 0)]
@@ -84,7 +93,7 @@ def blocks(html: str | None) -> list[tuple[str, str, int, str]]:
         if tag == "br":
             text.append(" ")
             continue
-        if tag in INLINE and not any(x[0] == tag for x in stack[1:]) and (m[1] or _purpose(tag, attributes, 0) >= 0):
+        if tag in INLINE and not any(x[0] == tag for x in stack[1:]) and (m[1] or _purpose(tag, attributes, 1) == 1):
             used.add(tag)
             continue
         close_block()
@@ -97,6 +106,8 @@ def blocks(html: str | None) -> list[tuple[str, str, int, str]]:
             while len(stack) > 1 and stack[-1][0] in ENDS.get(tag, ()):
                 stack.pop()
             label = tag + "".join(f".{x}" for x in attributes.get("class", "").split())
+            if _hints(attributes.get("id", "")):  # a node of its own, whatever number the id has
+                label += "#" + re.sub(r"\d+", "", attributes["id"])
             stack.append((tag, f"{stack[-1][1]}/{label}", _purpose(tag, attributes, stack[-1][2])))
     text.append(unescape(html[at:]))
     close_block()
@@ -119,7 +130,7 @@ def unimportant_nodes(pages: DataFrame, threshold: float = 0.2, decay: float = 0
                 styles: dict[str, str] = {}
                 seen = set()
                 for path, style, purpose, text in blocks(html):
-                    if purpose == 0:
+                    if purpose != 1:
                         styles.setdefault(path, style)
                         seen.add((path, text))
                 rows += [(host, p, "style", s) for p, s in styles.items()] + [(host, p, "text", t) for p, t in seen]
@@ -159,7 +170,7 @@ def main_texts(pages: DataFrame, threshold: float = 0.2, broadcast_hosts: int =
             texts = []
             for html, paths in zip(batch.html, batch.paths, strict=True):
                 low = set(paths) if paths is not None else ()
-                texts.append(" ".join(text for path, _, purpose, text in blocks(html) if purpose or path not in low))
+                texts.append(" ".join(text for path, _, purpose, text in blocks(html) if purpose == 1 or path not in low))
             yield pd.DataFrame({"page_id": batch.page_id, "url": batch.url, "text": texts, "n_chars": [len(x) for x in texts]})
 
     kind = given.schema["page_id"].dataType.simpleString()
