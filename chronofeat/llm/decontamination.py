@@ -2,8 +2,9 @@
 
 Texts are lower-cased in A-Z and cut into words of digits, letters and all characters
 beyond ASCII. A benchmark item's windows are its runs of ten consecutive words; a
-shorter item is one window. Every window of every document is looked up in the set of
-the items' windows by its words themselves, so each hit is exact.
+shorter item is one window. A place in a document whose first three words begin no window
+is passed over by their hash; the others are looked up in the set of the items' windows by
+the words themselves, so each hit is exact.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: A set of up to so many windows is broadcast (about 100 bytes each); a larger one is joined by a shuffle.
-BROADCAST_WINDOWS = 2_000_000
+#: ASCII characters between words.
+BETWEEN = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
+#: A set of windows of up to so many bytes is broadcast; a larger one is joined by a shuffle.
+BROADCAST_BYTES = 200_000_000
+LEAD = 3
 
 
 def words(text: Column) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    plain = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase + BETWEEN, string.ascii_lowercase + " " * len(BETWEEN))
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _windows(of: str, length: int) -> Column:
@@ -43,6 +46,24 @@ def item_windows(benchmark: DataFrame, length: int = 10, item_col: str = "item_i
     )
 
 
+def _possible_runs(cut: DataFrame, known: DataFrame, lengths: list[int]) -> DataFrame:
+    """``doc_id, text_key, at, n, words`` where the first words are those of a window in ``known``."""
+    leads = sorted({min(n, LEAD) for n in lengths})
+    key = lambda n, word: F.xxhash64(F.lit(n), *(word(i) for i in range(n)))
+    begun = F.split("words", " ")
+    of_window = F.coalesce(*(F.when(F.least("n", F.lit(LEAD)) == n, key(n, lambda i: F.get(begun, F.lit(i)))) for n in leads))
+    starts = known.select(of_window.alias("lead"), "n").distinct()
+    following = F.arrays_zip(*(F.slice("w", i + 1, 2**31 - 1).alias(f"w{i}") for i in range(leads[-1])))
+    places = cut.select("doc_id", "text_key", "w", F.posexplode(following).alias("before", "next"))
+    keys = [key(n, lambda i: F.col(f"next.w{i}")) for n in leads]
+    places = places.select("doc_id", "text_key", "w", (F.col("before") + 1).alias("at"), (F.explode(F.array(*keys)) if len(keys) > 1 else keys[0]).alias("lead"))
+    return (
+        places.join(F.broadcast(starts), "lead")
+        .where(F.col("at") + F.col("n") - 1 <= F.size("w"))
+        .select("doc_id", "text_key", "at", "n", F.array_join(F.slice("w", F.col("at"), F.col("n")), " ").alias("words"))
+    )
+
+
 def contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -60,16 +81,19 @@ def contamination(
     """
     known = item_windows(benchmark, length, item_col).persist()
     lengths = sorted(r.n for r in known.select("n").distinct().collect())  # at most `length` values
-    small = known.count() <= BROADCAST_WINDOWS
+    small = (known.agg(F.sum(F.octet_length("words") + F.octet_length(F.array_join("items", "")) + 64)).first()[0] or 0) <= BROADCAST_BYTES
     cut = docs.select(
         F.col(id_col).alias("doc_id"),
         F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"),
         words(F.col(text_col)).alias("w"),
     )
-    every = [F.coalesce(_windows("w", n), F.array()) for n in lengths or [length]]
-    runs = cut.select("doc_id", "text_key", F.explode(F.concat(*every) if len(every) > 1 else every[0]).alias("x"))
+    if small:
+        runs = _possible_runs(cut, known, lengths or [length])
+    else:
+        every = F.concat(*(F.coalesce(_windows("w", n), F.array()) for n in lengths))
+        runs = cut.select("doc_id", "text_key", F.explode(every).alias("x")).select("doc_id", "text_key", "x.at", "x.n", "x.words")
     found = (
-        runs.select("doc_id", "text_key", "x.at", "x.n", "x.words")
+        runs
         .join(F.broadcast(known) if small else known, ["words", "n"])
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set(F.struct("at", "n")).alias("hits"), F.flatten(F.collect_set("items")).alias("items"))

@@ -1,4 +1,4 @@
-"""The corpus operators bound to the tables ``documents``, ``pages`` and ``benchmark``.
+"""The corpus operators bound to the tables ``documents``, ``pages``, ``benchmark`` and ``embeddings``.
 
 Each function takes a session and the folder of the tables, works on every row, and
 returns the operator's result.
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofeat.llm import decontamination, exact_dedup, html_text, language_id, language_model, mixing, near_dedup, substring_dedup, token_counts, warc
+from chronofeat.llm import byte_bpe, decontamination, exact_dedup, html_text, language_id, language_model, mixing, near_dedup, substring_dedup, token_alignment, token_counts, warc, whitening
 from chronofeat.session import workspace
 from chronofeat.sources.tables import table_path
 
@@ -25,6 +25,11 @@ def _fold(folds: int) -> F.Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
 
 
+def _tokenizer_file(name: str) -> bytes:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share at least 0.8 of their five-word shingles."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
@@ -38,13 +43,12 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents under the 32k piece model in ``TOKENIZER_DIR``."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
-        return token_counts.token_counts(_table(spark, data_dir, "documents"), f.read())
+    return token_counts.token_counts(_table(spark, data_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blocks of a mix of the corpus' own size, by shard and slot, sources weighing 5, 2, 1 in turn."""
-    return mixing.mixed_blocks(_table(spark, data_dir, "documents"))
+    """The words that a mix of the corpus' own size takes of each document, sources weighing 5, 2, 1 in turn."""
+    return mixing.mix(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +92,30 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with identical texts; the largest id stays."""
     return exact_dedup.exact_groups(_table(spark, data_dir, "documents"), keep="largest")
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document under the multilingual byte-level ranks in ``TOKENIZER_DIR``, decoded again."""
+    tokens = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_bpe.encode(_table(spark, data_dir, "documents"), tokens).withColumn("ids_sha256", F.sha2("ids", 256))
+    return byte_bpe.decode(encoded, tokens).select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens under the byte-level and the piece tokenizer in ``TOKENIZER_DIR``, aligned and rated by the corpus."""
+    byte_level = _tokenizer_file("byte_bpe_50k.json").decode()
+    aligned = token_alignment.align_tokens(_table(spark, data_dir, "documents"), byte_level, _tokenizer_file("piece_bpe_32k.model"))
+    folder = workspace(spark, "token-alignment")
+    aligned.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    aligned = spark.read.parquet(folder)
+    per_text = aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    support = ["n_links", "n_best", "count_sum"]
+    return (
+        per_text.join(token_alignment.link_support(aligned, "row"), "row", "left")
+        .select("doc_id", "n_a", "n_b", "n_groups", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in support), "groups_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable embeddings on the first 32 whitened components."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))

@@ -104,17 +104,17 @@ def draw_slots(targets: DataFrame, block_words: int = 512, shard_slots: int = 65
     )
 
 
-def source_blocks(docs: DataFrame, targets: DataFrame, block_words: int = 512, spread: int = 1024) -> DataFrame:
+def source_blocks(docs: DataFrame, targets: DataFrame, block_words: int = 512, spread: int = 1024, texts: bool = True) -> DataFrame:
     """``rank, block, parts``: each source's words in blocks, from the columns ``doc_id, source, text``.
 
-    A part is what a block has of one document: ``first_word, doc_id, n_words, text``.
+    A part is what a block has of one document: ``first_word, doc_id, n_words`` and, with ``texts``, ``text``.
     Documents follow one another by a hash of their id, then by id. Running sums are
     taken within ``spread`` parts of each source and then over the parts, so a source
     with a third of all documents is not summed in one task.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key")  # equal for null sources
     placed = (
-        docs.select("doc_id", "text", key, F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"))
+        docs.select("doc_id", *(["text"] if texts else []), key, F.xxhash64("text").alias("text_key"), F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"))
         .where("size > 0")
         .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(spread)))
     )
@@ -126,23 +126,22 @@ def source_blocks(docs: DataFrame, targets: DataFrame, block_words: int = 512, s
         .join(targets.select(key, "rank"), "key")
         .drop("part_size")
     )
-    inside = Window.partitionBy("key", "part").orderBy("doc_id", "size", F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("key", "part").orderBy("doc_id", "size", "text_key").rowsBetween(Window.unboundedPreceding, 0)
     begun = (
         placed.withColumn("within", F.sum("size").over(inside) - F.col("size"))
         .join(starts, ["key", "part"])
         .withColumn("start", F.col("part_start") + F.col("within"))
         .withColumn("end", F.col("start") + F.col("size"))
-        .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     )
+    if texts:
+        begun = begun.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
 
     def cut(block: Column) -> Column:
         first = F.greatest(F.col("start"), block * block_words)
         n = F.least(F.col("end"), (block + 1) * block_words) - first
         words = F.slice("words", (first - F.col("start") + 1).cast("int"), n.cast("int"))
-        return F.struct(
-            block.alias("block"),
-            F.struct((first - block * block_words).alias("first_word"), "doc_id", n.alias("n_words"), F.array_join(words, " ").alias("text")).alias("piece"),
-        )
+        text = [F.array_join(words, " ").alias("text")] if texts else []
+        return F.struct(block.alias("block"), F.struct((first - block * block_words).alias("first_word"), "doc_id", n.alias("n_words"), *text).alias("piece"))
 
     numbers = F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words))
     return (
@@ -210,10 +209,16 @@ def mix(
     rows, so reruns agree. Rows repeated with one id share the words taken from that id
     evenly in proportion to their sizes. An empty table gives an empty result.
     """
-    sizes = document_sizes(docs, id_col, text_col, source_col)
+    given = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    sizes = document_sizes(given)
     targets = source_targets(sizes, weights, max_repeats)
-    blocks = mixed_blocks(docs, weights, max_repeats, block_words, id_col, text_col, source_col)
-    taken = blocks.select(F.inline("documents")).groupBy("doc_id").agg(F.sum("n_words").alias("words"))
+    parts = (
+        source_blocks(given, targets, block_words, texts=False)
+        .join(draw_slots(targets, block_words), ["rank", "block"])
+        .select("slot_words", F.inline("parts"))
+        .where("first_word < slot_words")
+    )
+    taken = parts.groupBy("doc_id").agg(F.sum(F.least(F.col("n_words"), F.col("slot_words") - F.col("first_word"))).alias("words"))
     copies = sizes.groupBy("doc_id").agg(F.sum("size").alias("id_size"))
     return (
         sizes.join(copies.join(taken, "doc_id", "left"), "doc_id")
