@@ -10,6 +10,8 @@ checkpoint folder and return what they wrote, as read back.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from chronofeat.functions.featureset import DAY_US, DEFAULT_FEATURE_SET, FEATURE_NAMES, PURCHASE_FEATURE_SET, FeatureSet
 from chronofeat.functions.fingerprint import feature_vector_id as fingerprint
-from chronofeat.functions.timeutil import utc
+from chronofeat.functions.timeutil import daily_midnights, ts_lit, utc
+from chronofeat.operators import backtest as BT
 from chronofeat.operators import events as E
 from chronofeat.operators import features as FT
 from chronofeat.operators import models as M
@@ -26,14 +29,20 @@ from chronofeat.operators import scoring as SC
 from chronofeat.operators import training as TR
 from chronofeat.plans import pipelines as PL
 from chronofeat.session import join_path, workspace
+from chronofeat.sources import fs
 from chronofeat.sources.event_store import EventStore
 from chronofeat.sources.stores import FeatureSetStore, MetricsLog, ModelStore, OfflineStore, OnlineStore, PredictionStore
-from chronofeat.sources.tables import load_table
+from chronofeat.sources.tables import load_table, table_path
+from chronofeat.streaming import jobs as S
+
+log = logging.getLogger(__name__)
 
 DEFAULT_AS_OF = "2025-02-15 00:00:00"
 DEFAULT_NOW = "2025-04-06 00:00:00"
 BASELINE_RUN = "run-2025-02-01-a1f3"
 CURRENT_RUN = "run-2025-03-01-9c2e"
+DEFAULT_CUTOFFS = ("2025-02-01 00:00:00", "2025-02-15 00:00:00", "2025-03-01 00:00:00", "2025-03-15 00:00:00")
+FIRST_MIDNIGHT = "2025-01-02 00:00:00"
 NIGHTLY_AS_OF = "2025-04-01 00:00:00"
 NAMES = FEATURE_NAMES
 
@@ -111,6 +120,22 @@ def read_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_store(spark, data_dir).read().drop("value", "event_date")
 
 
+def entity_history_compaction(spark: SparkSession, data_dir: str, loads: int = 4) -> DataFrame:
+    """Stream the feed into a new store in several loads, rewrite them as one, and return the stored rows.
+
+    The feed's rows are dealt to the loads as they come, so later loads also bring better
+    copies of stored events.
+    """
+    root = workspace(spark, "compaction")
+    feed, store = join_path(root, "feed"), EventStore(spark, join_path(root, "events"))
+    _raw(spark, data_dir).write.parquet(feed)
+    files = sum(name.endswith(".parquet") for name in fs.list_children(spark, feed))
+    S.ingest_stream(spark, feed, store, join_path(root, "_checkpoint"), max_files_per_trigger=max(1, -(-files // loads)))
+    done = store.compact()
+    log.info("compacted %s", done)
+    return store.read()
+
+
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.dedupe_events(_raw(spark, data_dir))
 
@@ -173,6 +198,23 @@ def materialize_snapshot(spark: SparkSession, data_dir: str, job_id: str | None
     return snap
 
 
+def late_event_backfill(spark: SparkSession, data_dir: str, cutoff: str | datetime = "2025-03-16 00:00:00") -> DataFrame:
+    """Snapshot the events that had arrived by ``cutoff``, load the late ones and correct the snapshot.
+
+    Returns every row whose features the late events changed, with old and new values.
+    """
+    root = workspace(spark, "backfill")
+    store, offline = EventStore(spark, join_path(root, "events")), OfflineStore(spark, join_path(root, "offline"))
+    raw, times = _raw(spark, data_dir), daily_midnights(FIRST_MIDNIGHT, cutoff)
+    in_time = F.coalesce(F.col("ingested_at") <= ts_lit(cutoff), F.lit(False))
+    PL.ingest(store, raw.where(in_time))
+    stored, first_loads = store.read(), store.commits()
+    old_job, _ = PL.materialize_snapshot(offline, stored, FT.entity_time_grid(stored, times))
+    PL.ingest(store, raw.where(~in_time))
+    late = store.read_with_batch().join(first_loads, "batch_id", "left_anti")
+    return PL.backfill_snapshot(offline, store.read(), late, times, old_job, PL.new_job_id("snap"), join_path(root, "corrections"))
+
+
 def rolling_mean_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.rolling_mean(_stored(spark, data_dir), _keys(spark, data_dir)).select(
         "entity_id", "as_of_ts", "value_mean", "n"
@@ -500,6 +542,15 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str, cutoffs: Sequence[str | datetime] = DEFAULT_CUTOFFS) -> DataFrame:
+    """Retrain at successive cutoffs and measure each model on the period that follows it."""
+    labeled = _labeled(spark, data_dir).select("as_of_ts", "label", *NAMES).persist()
+    try:
+        return BT.walk_forward(labeled, cutoffs)
+    finally:
+        labeled.unpersist()
+
+
 _MODEL_COLUMNS = [
     "model_version", "feature_set_id", "feature_set_version", "training_dataset_version", "feature_names",
     "mean", "scale", "coef", "intercept", "metrics", "feature_importance",
@@ -570,9 +621,6 @@ def evaluate_model(spark: SparkSession, data_dir: str, model_version: str | None
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a new store (checkpointed) and return the final store."""
-    from chronofeat.sources.tables import table_path
-    from chronofeat.streaming import jobs as S
-
     root = workspace(spark, "stream-ingest")
     store = EventStore(spark, join_path(root, "events"))
     S.ingest_stream(spark, table_path(data_dir, "entity_events"), store, join_path(root, "_checkpoint"))
@@ -582,9 +630,6 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_online(spark: SparkSession, data_dir: str, now: str | datetime = DEFAULT_NOW) -> DataFrame:
     """Stream the feed into a store and keep the online cache current; returns the
     final cache."""
-    from chronofeat.sources.tables import table_path
-    from chronofeat.streaming import jobs as S
-
     root = workspace(spark, "stream-online")
     store = EventStore(spark, join_path(root, "events"))
     online = OnlineStore(spark, join_path(root, "online"))
@@ -597,9 +642,6 @@ def stream_refresh_online(spark: SparkSession, data_dir: str, now: str | datetim
 
 def stream_score_requests(spark: SparkSession, data_dir: str, now: str | datetime = DEFAULT_NOW) -> DataFrame:
     """Stream the request table through the request scorer; returns all answers."""
-    from chronofeat.sources.tables import table_path
-    from chronofeat.streaming import jobs as S
-
     root = workspace(spark, "stream-requests")
     store = EventStore(spark, join_path(root, "events"))
     PL.ingest(store, _raw(spark, data_dir))

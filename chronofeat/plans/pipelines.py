@@ -7,6 +7,7 @@ inside a streaming ``foreachBatch``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chronofeat.functions.featureset import DEFAULT_FEATURE_SET, FeatureSet
 from chronofeat.functions.timeutil import utc
+from chronofeat.operators import backfill as BF
 from chronofeat.operators import features as FT
 from chronofeat.operators import models as M
 from chronofeat.operators import monitoring as MON
@@ -49,18 +51,41 @@ def materialize_snapshot(
     """Compute features for ``keys``, write them under ``job_id`` (an existing id is
     refused) and return the snapshot as read back."""
     job = job_id or new_job_id("snap")
-    feats = FT.point_in_time_features(stored, keys, feature_set)
-    rows = feats.select(
-        "entity_id",
-        "as_of_ts",
-        "feature_set_version",
-        *feature_set.names,
-        "warnings",
-    )
-    offline.write_snapshot(rows, job, feature_set, created_at)
+    rows = FT.point_in_time_features(stored, keys, feature_set)
+    offline.write_snapshot(rows.select(*_snapshot_columns(feature_set)), job, feature_set, created_at)
     return job, read_snapshot(offline, job, feature_set)
 
 
+def _snapshot_columns(feature_set: FeatureSet) -> list[str]:
+    return ["entity_id", "as_of_ts", "feature_set_version", *feature_set.names, "warnings"]
+
+
+def backfill_snapshot(
+    offline: OfflineStore,
+    stored: DataFrame,
+    late: DataFrame,
+    times: Sequence[datetime],
+    old_job: str,
+    new_job: str,
+    corrections_path: str,
+    feature_set: FeatureSet = DEFAULT_FEATURE_SET,
+) -> DataFrame:
+    """Correct snapshot ``old_job`` for the events in ``late``, which ``stored`` holds by now.
+
+    The rows that the late events reach are computed again and kept at
+    ``corrections_path``, each with its old and new values. The new snapshot is the old one
+    with these rows in place of theirs; the old one stays as it is. Returns the rows whose
+    features differ.
+    """
+    old = read_snapshot(offline, old_job, feature_set)
+    BF.corrections(stored, late, old, times, feature_set).write.parquet(corrections_path)
+    corrected = stored.sparkSession.read.parquet(corrections_path)
+    columns = _snapshot_columns(feature_set)
+    kept = old.join(corrected.select("entity_id", "as_of_ts"), ["entity_id", "as_of_ts"], "left_anti")
+    offline.write_snapshot(kept.select(*columns).unionByName(corrected.select(*columns)), new_job, feature_set)
+    return BF.changed_rows(corrected, feature_set)
+
+
 def read_snapshot(offline: OfflineStore, job_id: str | None, feature_set: FeatureSet = DEFAULT_FEATURE_SET) -> DataFrame:
     df = offline.read(job_id)
     return df.select(
