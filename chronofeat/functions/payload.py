@@ -9,6 +9,9 @@ Conversion of the payload key ``value`` to a double:
   - text that, after trimming white space, reads as a finite decimal number: parsed
   - JSON null or an absent key: 0.0
   - anything else (other text, arrays, objects): invalid
+
+A number beyond the range of doubles reads as infinite. An object that repeats a key is not
+valid JSON here, as its meaning would depend on the reader.
 """
 
 from __future__ import annotations
@@ -41,11 +44,6 @@ def parse(payload: Column) -> Column:
     return F.try_parse_json(trimmed(payload))
 
 
-def is_object(payload: Column, parsed: Column) -> Column:
-    """True when the payload parses as a JSON object."""
-    return parsed.isNotNull() & trimmed(payload).startswith("{")
-
-
 def _value_variant(parsed: Column) -> Column:
     return F.variant_get(parsed, "$.value", "variant")
 
@@ -101,5 +99,11 @@ def has_value(kind: Column) -> Column:
 
 
 def canonical_json(payload: Column, parsed: Column) -> Column:
-    """Key-sorted JSON text of the object; '{}' for a blank payload."""
-    return F.when(is_blank(payload), F.lit("{}")).otherwise(F.to_json(parsed))
+    """Key-sorted JSON text of the object; '{}' for a blank payload.
+
+    A parsed number beyond the range of doubles would be written as the text "Infinity".
+    A payload with such a number keeps its own text.
+    """
+    written, infinite = F.to_json(parsed), '"-?Infinity"'
+    lost = F.regexp_count(written, F.lit(infinite)) > F.regexp_count(payload, F.lit(infinite))
+    return F.when(is_blank(payload), F.lit("{}")).when(written.contains('Infinity"') & lost, trimmed(payload)).otherwise(written)

@@ -3,7 +3,7 @@
 Splits are contiguous in time, never random. Preprocessing statistics come from the
 train split only; they are single-row aggregates, so only a few numbers reach the
 driver. The fit minimises sum(log loss) + 0.5 * ||coef||^2 with an unpenalised
-intercept by distributed Newton steps (or MLlib's L-BFGS on request).
+intercept by distributed Newton steps.
 """
 
 from __future__ import annotations
@@ -155,24 +155,18 @@ def check_trainable(split_df: DataFrame, all_splits: bool = True) -> int:
 
 
 def fit_logistic(standardized_train: DataFrame, names: Sequence[str] = FEATURE_NAMES, n_train: int | None = None,
-                 max_iter: int = 100, tol: float = 1e-10, solver: str = "newton") -> tuple[list[float], float]:
+                 max_iter: int = 100, tol: float = 1e-10) -> tuple[list[float], float]:
     """L2-regularised logistic regression: minimises sum(log loss) + 0.5 * ||coef||^2
     with an unpenalised intercept (inverse strength 1), a strictly convex problem.
 
-    ``newton`` (default): Newton's method. Each step is one distributed aggregation
-    of the gradient and Hessian sums over the training rows, and the driver solves
-    a (k+1) x (k+1) system. It converges quadratically, so a few passes suffice.
-    ``lbfgs``: MLlib's LogisticRegression with regParam = 1/n (MLlib minimises
-    mean(log loss) + regParam/2 * ||coef||^2) and its own standardisation off.
+    Each step of Newton's method is one distributed aggregation of the gradient and
+    Hessian sums over the training rows, and the driver solves a (k+1) x (k+1)
+    system. It converges quadratically, so a few passes suffice.
     """
     if n_train is None:
         n_train = standardized_train.count()
     if n_train == 0:
         raise TrainingDataError("empty train split")
-    if solver == "lbfgs":
-        return _fit_lbfgs(standardized_train, names, n_train, max_iter, tol)
-    if solver != "newton":
-        raise ValueError(f"unknown solver {solver!r}")
     import numpy as np
 
     k = len(names)
@@ -204,28 +198,6 @@ def fit_logistic(standardized_train: DataFrame, names: Sequence[str] = FEATURE_N
     return [float(b) for b in beta[1:]], float(beta[0])
 
 
-def _fit_lbfgs(standardized_train: DataFrame, names: Sequence[str], n_train: int, max_iter: int, tol: float):
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
-    assembled = VectorAssembler(inputCols=list(names), outputCol="_features").transform(
-        standardized_train.select(*names, F.col("label").cast("double").alias("_label"))
-    )
-    lr = LogisticRegression(
-        featuresCol="_features",
-        labelCol="_label",
-        regParam=1.0 / n_train,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max(max_iter, 1000),
-        tol=tol,
-        family="binomial",
-    )
-    model = lr.fit(assembled)
-    return [float(c) for c in model.coefficients.toArray()], float(model.intercept)
-
-
 def evaluate_model(split_df: DataFrame, model, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
     """Per split: n, accuracy, precision, recall of a model, missing values imputed
     with the model's means and class 1 when the margin is positive."""

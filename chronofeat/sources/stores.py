@@ -56,13 +56,6 @@ class RunTable:
             return True
         return self.runs().where(F.col("materialization_job_id") == job_id).limit(1).count() > 0
 
-    def write(self, df: DataFrame, job_id: str, record: dict) -> None:
-        if self.exists(job_id):
-            raise JobExistsError(f"job {job_id!r} already exists")
-        df.write.mode("errorifexists").parquet(self.job_path(job_id))
-        rec = self.spark.createDataFrame([record], self.record_schema)
-        rec.coalesce(1).write.mode("append").parquet(self.runs_dir)
-
     def latest_job(self) -> str:
         rows = self.runs().orderBy(F.col("created_at").desc(), F.col("materialization_job_id").desc()).limit(1).collect()
         if not rows:
@@ -163,8 +156,9 @@ class OnlineStore:
         v = rows[0]["v"] if rows else None
         return None if v is None else int(v)
 
-    def read(self) -> DataFrame:
-        v = self.current_version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current cache, or an earlier version of it; version 0 is what it started with."""
+        v = self.current_version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], ONLINE_FEATURE_SCHEMA)
         return self.spark.read.schema(ONLINE_FEATURE_SCHEMA).parquet(join_path(self.versions_dir, f"v={v}"))
@@ -206,6 +200,7 @@ METRICS_BASE_SCHEMA = T.StructType(
         T.StructField("precision", T.DoubleType()),
         T.StructField("recall", T.DoubleType()),
         T.StructField("n", T.LongType()),
+        T.StructField("n_unscored", T.LongType()),
         T.StructField("logged_at", T.TimestampType()),
     ]
 )

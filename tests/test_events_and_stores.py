@@ -186,3 +186,32 @@ def test_quarantined_times_keep_microseconds(spark):
     store = EventStore(spark, fresh("micros"))
     store.append(raw_events(spark, [event("x", None, "click", at) for at in times]))
     assert sorted(r["occurred_at"].microsecond for r in store.read_quarantine().collect()) == [1, 2]
+
+
+@pytest.mark.parametrize(
+    "payload,want",
+    [
+        ('{"b": 1e999, "value": 2}', {"b": float("inf"), "value": 2}),
+        ('{"b": "Infinity", "value": -1e999}', {"b": "Infinity", "value": float("-inf")}),
+        ('{"b": "Infinity"}', {"b": "Infinity"}),
+    ],
+)
+def test_numbers_beyond_doubles_stay_numbers(spark, payload, want):
+    r = E.normalize_events(raw_events(spark, [("id", "e", "click", T0, T0, payload)])).collect()[0]
+    assert r["reject_reason"] is None and json.loads(r["payload_json"]) == want and r["value"] == want.get("value", 0)
+
+
+def test_objects_that_repeat_a_key_are_rejected(spark):
+    r = E.normalize_events(raw_events(spark, [("id", "e", "click", T0, T0, '{"a": 1, "a": 2}')])).collect()[0]
+    assert r["reject_reason"] == "bad_payload"
+
+
+def test_metrics_log_without_records_has_all_fields(spark):
+    from chronofeat.operators import monitoring as MON
+    from chronofeat.sources.stores import MetricsLog
+    from chronofeat.sources.tables import LABEL_SCHEMA, SCORED_RUN_SCHEMA
+
+    none = MON.classification_metrics(spark.createDataFrame([], SCORED_RUN_SCHEMA), spark.createDataFrame([], LABEL_SCHEMA))
+    log = MetricsLog(spark, fresh("metrics"))
+    log.append(none.withColumnRenamed("materialization_job_id", "period"), T0)
+    assert log.read_all().select("period", "accuracy", "precision", "recall", "n", "n_unscored", "logged_at").count() == 0
