@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from chronofeat.llm.subwords import MARK, byte_characters, encode_units, lists, load_tokenizer, units
 from chronofeat.llm.words import pieces
 
-SLICE = 4_000_000
+#: Bytes of text that a task aligns at a time; a longer text stands alone.
+SLICE = 1_500_000
 #: Linked pairs of ids that are broadcast (about 60 bytes each); more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 
