@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronofeat.llm.subwords import byte_characters, encode_units, lists, load_tokenizer, units
+from chronofeat.llm.subwords import byte_characters, encode_units, load_tokenizer, units
 from chronofeat.llm.words import pieces, text_bytes
 
 #: Bytes of text that a task encodes at a time; a longer text stands alone.
@@ -88,7 +88,7 @@ def encode(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", text_co
         for batch in batches:
             for part in pieces(batch, "text", SLICE):
                 coded, of = units(part.column("text"))
-                found = lists(encode_units(tokenizer, coded.dictionary.to_pylist())).take(coded.indices)
+                found = encode_units(tokenizer, coded.dictionary, lengths).take(coded.indices)
                 ids = found.flatten().to_numpy()
                 bounds = np.concatenate([[0], np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)])[of]
                 more = _character_spans(part.column("text"), lengths[ids], bounds) if spans else ()

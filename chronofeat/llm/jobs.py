@@ -55,7 +55,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the labelled documents outside one fold of three."""
     docs = _table(spark, data_dir, "documents")
     samples = language_id.language_samples(docs.where(_fold(3) != 1).select("text", "lang"))
-    return language_id.predict_languages(docs, samples, min_margin=0.001).select(
+    return language_id.predict_languages(docs, samples, language_id.MIN_MARGIN).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "accepted"
     )
 

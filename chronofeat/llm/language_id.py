@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 BLOCK = 1024
+#: Predictions whose score exceeds that of a tie by less are too close to call.
+MIN_MARGIN = 0.0005
 
 
 def language_samples(labelled: DataFrame, rows_per_language: int = 400, bytes_per_language: int = 110_000) -> dict[str, bytes]:

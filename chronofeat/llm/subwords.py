@@ -76,9 +76,38 @@ def load_tokenizer(definition: str):
     return loaded
 
 
-def encode_units(tokenizer, distinct: list[str], at_once: int = 20_000) -> list[list[int]]:
-    """The ids of each unit, without special tokens."""
-    out: list[list[int]] = []
-    for i in range(0, len(distinct), at_once):
-        out.extend(e.ids for e in tokenizer.encode_batch_fast(distinct[i : i + at_once], add_special_tokens=False))
-    return out
+def _encoded(tokenizer, texts: list[str]) -> pa.ListArray:
+    return lists([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+
+def encode_units(tokenizer, distinct: pa.StringArray, lengths: np.ndarray, at_once: int = 500) -> pa.ListArray:
+    """The ids of each unit, without special tokens. ``lengths`` has the bytes of each token.
+
+    Units are encoded many at a time, end to end, and their ids told apart by their bytes.
+    Those that end in white space, which could join the next one's, stand alone, and so do
+    all if the tokenizer doesn't give back their bytes.
+    """
+    texts = distinct.to_pylist()
+    alone = np.array([t[-1:].isspace() for t in texts], bool)
+    order = np.argsort(alone, kind="stable")
+    ordered, n = [texts[i] for i in order], int((~alone).sum())
+    ids = _encoded(tokenizer, ["".join(ordered[i : min(i + at_once, n)]) for i in range(0, n, at_once)] + ordered[n:]).values
+    token_ends = np.concatenate([[0], np.cumsum(lengths[ids.to_numpy()])])
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(distinct).to_numpy(zero_copy_only=False)[order])])
+    bounds = np.searchsorted(token_ends, ends)
+    if token_ends[-1] != ends[-1] or (token_ends[bounds] != ends).any():
+        return _encoded(tokenizer, texts)
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), ids).take(pa.array(np.argsort(order)))
+
+
+def gives_back(ids: pa.ListArray, tokens: pa.BinaryArray, distinct: pa.StringArray) -> np.ndarray:
+    """For each unit, whether its tokens' bytes are its own."""
+    token_ends = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy()[ids.values.to_numpy()])])
+    sizes = np.diff(token_ends[ids.offsets.to_numpy()])
+    same = sizes == pc.binary_length(distinct).to_numpy(zero_copy_only=False)
+    at = pa.array(np.flatnonzero(same))
+    written, _ = text_bytes(distinct.take(at))
+    found = tokens.take(ids.take(at).flatten()).buffers()[2]  # the taken tokens, end to end
+    wrong = np.flatnonzero(np.frombuffer(found, np.uint8, len(written)) != written) if len(written) else []
+    same[at.to_numpy()[np.searchsorted(np.cumsum(sizes[same]), wrong, "right")]] = False
+    return same

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronofeat.llm.subwords import MARK, byte_characters, encode_units, lists, load_tokenizer, units
+from chronofeat.llm.subwords import MARK, byte_characters, encode_units, gives_back, lists, load_tokenizer, units
 from chronofeat.llm.words import pieces
 
 #: Bytes of text that a task aligns at a time; a longer text stands alone.
@@ -45,14 +45,12 @@ def _piece_tokens(model) -> list[bytes]:
     return [bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace(MARK, " ").encode() for i, n in enumerate(names)]
 
 
-def _spans(ids: list[list[int]], lengths: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _spans(ids: pa.ListArray, lengths: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids in one row, and where each token starts and ends when the i-th list starts at ``origins[i]``."""
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = lists(ids).values.to_numpy()
+    flat, bounds = ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
     ends = np.cumsum(lengths[flat])
-    first = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-    before = np.concatenate([[0], ends])[first]
-    ends = ends + np.repeat(origins - before, sizes)
+    before = np.concatenate([[0], ends])[bounds[:-1]]
+    ends = ends + np.repeat(origins - before, np.diff(bounds))
     return flat, ends - lengths[flat], ends
 
 
@@ -77,7 +75,7 @@ def overlaps(a_starts, a_ends, b_starts, b_ends) -> tuple[np.ndarray, np.ndarray
     return i, first[i] + offset
 
 
-def align_units(a_ids: list[list[int]], b_ids: list[list[int]], a_lengths: np.ndarray, b_lengths: np.ndarray, sizes: np.ndarray):
+def align_units(a_ids: pa.ListArray, b_ids: pa.ListArray, a_lengths: np.ndarray, b_lengths: np.ndarray, sizes: np.ndarray):
     """For units of ``sizes`` bytes: each one's groups as text, number of groups, and linked pairs of ids.
 
     Groups read ``a1,a2|b1``, each with ``;`` after it.
@@ -111,17 +109,17 @@ def align_units(a_ids: list[list[int]], b_ids: list[list[int]], a_lengths: np.nd
     return groups, per_unit, links
 
 
-def _align_slice(texts: pa.Array, tokenizer, model, a_tokens: list[bytes], b_tokens: list[bytes], a_lengths, b_lengths) -> list[pa.Array]:
+def _align_slice(texts: pa.Array, tokenizer, model, a_tokens: pa.BinaryArray, b_tokens: pa.BinaryArray, a_lengths, b_lengths) -> list[pa.Array]:
     coded, of = units(texts, " ")
-    distinct = coded.dictionary.to_pylist()
-    a_ids = encode_units(tokenizer, distinct)
+    distinct = coded.dictionary
+    a_ids = encode_units(tokenizer, distinct, a_lengths)
     # The model puts one space before whatever it encodes, but none before nothing.
     space = [model.piece_to_id(MARK)]
-    b_ids = [ids or space for ids in model.encode([u[1:] for u in distinct], num_threads=1)]
-    whole = [u.encode() for u in distinct]
-    same = np.array([b"".join([a_tokens[i] for i in x]) == u == b"".join([b_tokens[i] for i in y]) for u, x, y in zip(whole, a_ids, b_ids)], bool)
-    a_ids, b_ids = ([x if ok else [] for x, ok in zip(ids, same)] for ids in (a_ids, b_ids))
-    sizes = np.fromiter(map(len, whole), np.int64, len(whole))
+    b_ids = lists([ids or space for ids in model.encode([u[1:] for u in distinct.to_pylist()], num_threads=1)])
+    same = gives_back(a_ids, a_tokens, distinct) & gives_back(b_ids, b_tokens, distinct)
+    if not same.all():
+        a_ids, b_ids = (lists([x if ok else [] for x, ok in zip(ids.to_pylist(), same)]) for ids in (a_ids, b_ids))
+    sizes = pc.binary_length(distinct).to_numpy(zero_copy_only=False).astype(np.int64)
     groups, per_unit, links = align_units(a_ids, b_ids, a_lengths, b_lengths, sizes)
 
     codes, n = coded.indices.to_numpy(), len(texts)
@@ -131,7 +129,7 @@ def _align_slice(texts: pa.Array, tokenizer, model, a_tokens: list[bytes], b_tok
     codes, row = codes[usable[row]], row[usable[row]]
     of = np.searchsorted(row, np.arange(n + 1))
     total = lambda each: pa.array(np.bincount(row, each[codes], n).astype(np.int64))
-    count = lambda ids: np.fromiter(map(len, ids), np.int64, len(ids))
+    count = lambda ids: ids.value_lengths().to_numpy(zero_copy_only=False)
 
     text = groups.take(pa.array(codes))
     ends = np.frombuffer(text.buffers()[1], np.int32)[: len(codes) + 1] if len(codes) else np.zeros(1, np.int32)
@@ -171,6 +169,7 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_model: bytes, id_col: s
         tokenizer, model = load_tokenizer(byte_level), sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         tokens = _byte_level_tokens(tokenizer), _piece_tokens(model)
         lengths = [np.array([len(t) for t in x]) for x in tokens]
+        tokens = [pa.array(x, pa.binary()) for x in tokens]
         for batch in batches:
             for part in pieces(batch, "text", SLICE):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *_align_slice(part.column("text"), tokenizer, model, *tokens, *lengths)], ["doc_id", *COLUMNS])
