@@ -18,7 +18,7 @@ from chronofeat.sources.tables import table_path
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language is told without a tie; those without letters go."""
     samples = language_id.language_samples(docs.select("text", "lang"))
-    accepted = language_id.predict_languages(docs, samples, min_margin=0.0005).where("accepted").select("doc_id")
+    accepted = language_id.predict_languages(docs, samples, language_id.MIN_MARGIN).where("accepted").select("doc_id")
     return docs.join(accepted, "doc_id", "left_semi")
 
 
