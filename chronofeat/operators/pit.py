@@ -12,11 +12,14 @@ feature windows, so every window is a run of k = w/B buckets shifted to T.
 
 Per-(entity, bucket) totals come from one hash aggregate, combined map-side, and
 are windowed per entity over bucket numbers (rows bounded by the time span, not by
-the events): the "middle" sum over buckets b - k + 1 .. b - 1 is the running total
-through b - 1 minus the running total through b - k, and an unbounded frame gives
-the last matching event before a bucket. Running totals are frames from the start
-of the partition, which Spark evaluates in one pass; a bounded sliding frame would
-be re-summed for every row (rows times k).
+the events). All frames run from the start of their partition, which Spark evaluates in
+one pass; a bounded sliding frame would be summed again for every row (rows times k).
+The "middle" count over buckets b - k + 1 .. b - 1 is the running total through b - 1
+minus the running total through b - k. Sums of values are never subtracted: bucket
+numbers are cut into blocks of k - 1, so a middle is the end of one block and the start
+of the next. Each block is summed from both ends, and a marker at the middle's first
+bucket reads the sum from there to the end of its block. An unbounded frame gives the
+last matching event before a bucket.
 
 * A key on a bucket boundary (T = bB: midnights, whole hours, every key of a daily
   grid) needs nothing else: its window is exactly buckets b - k + 1 .. b, the
@@ -68,18 +71,24 @@ def _total(c: str, total: Column) -> Column:
     return F.coalesce(total.cast(EXACT_SUM), F.lit(0).cast(EXACT_SUM)) if c.startswith("_s") else F.coalesce(total, F.lit(0.0 if c.startswith("_g") else 0))
 
 
-def _middle(c: str, we, k: int) -> Column:
-    """Total of summary column ``c`` over the buckets b - k + 1 .. b - 1.
-
-    Counts are the difference of two running totals, which Spark extends row by row.
-    Values are added up afresh for each row, at most k - 1 of them.
-    """
-    if not c.startswith("_c"):
-        return _total(c, F.sum(c).over(we.rangeBetween(1 - k, -1)))
+def _middle_count(c: str, we, k: int) -> Column:
+    """Total of count column ``c`` over the buckets b - k + 1 .. b - 1, as the difference of two running totals."""
     upto = lambda n: F.coalesce(F.sum(c).over(we.rangeBetween(Window.unboundedPreceding, n)), F.lit(0))
     return upto(-1) - upto(-k)
 
 
+def _block_part(c: str, length: int) -> Column:
+    """What a row adds to the total of value column ``c`` over the ``length`` buckets before a key bucket.
+
+    The key bucket's own row has the sum from its block's start up to it; the marker at the
+    first of the ``length`` buckets has the sum from there to the end of its block.
+    """
+    block = Window.partitionBy("_e", floor_div(F.col("_b"), length))
+    before = block.orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
+    from_here = block.orderBy(F.desc("_b")).rangeBetween(Window.unboundedPreceding, 0)
+    return F.when(F.col("_w").isNull(), _total(c, F.sum(c).over(before))).when(F.col("_w") == length, _total(c, F.sum(c).over(from_here)))
+
+
 def bucket_width(specs: Sequence[FeatureSpec], max_bucket_us: int = MAX_BUCKET_US) -> int:
     width = max_bucket_us
     for s in specs:
@@ -130,6 +139,10 @@ def window_aggregates(
     B = bucket_width(specs, max_bucket_us)
     counts, sums, maxes = _measures(specs)
     windows = sorted({s.window_us for s in specs if s.window_us is not None})
+    value_windows: dict[int, set] = {}
+    for s in specs:
+        if s.kind == "mean":
+            value_windows.setdefault(s.window_us, set()).add(s.event_type)
 
     t = F.unix_micros(F.col("occurred_at"))
     exact = F.col("value").try_cast(EXACT)
@@ -196,26 +209,31 @@ def window_aggregates(
     # numbers. The windowed stage above keeps a single consumer, so the events are
     # shuffled and sorted by (entity, bucket) once.
     summary = (
-        ev.unionByName(kd.select("_e", "_b"), allowMissingColumns=True)
+        ev.unionByName(kd.select("_e", "_b", F.col("_b").alias("_for")), allowMissingColumns=True)
         .groupBy("_e", "_b")
         .agg(
+            F.max("_for").alias("_for"),
             *[_total(c, F.sum(c)).alias(c) for c in additive],
             *[F.max(c).alias(c) for c in maxes.values()],
         )
     )
+    lengths = sorted({w // B - 1 for w in value_windows if w // B >= 2})
+    starts = kd.select("_e", F.col("_b").alias("_for")).distinct().select(
+        "_e", "_for", F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<bigint>")).alias("_w")
+    )
+    marked_summary = summary.unionByName(starts.withColumn("_b", F.col("_for") - F.col("_w")), allowMissingColumns=True)
     we = Window.partitionBy("_e").orderBy("_b")
-    mids = []
-    for w in windows:
-        k = w // B
-        for c in additive:
-            if k >= 2:
-                mids.append(_middle(c, we, k).alias(f"m{w}{c}"))
-            else:
-                mids.append(zero[c].alias(f"m{w}{c}"))
-    for c in maxes.values():
-        mids.append(F.max(c).over(we.rangeBetween(Window.unboundedPreceding, -1)).alias(f"q{c}"))
-    mid = summary.select(
-        "_e", "_b", *mids, *[F.col(c).alias(f"o{c}") for c in additive + list(maxes.values())]
+    mids = {f"o{c}": F.col(c) for c in [*additive, *maxes.values()]}
+    mids |= {f"m{w}{c}": _middle_count(c, we, w // B) if w // B >= 2 else zero[c] for w in windows for c in counts.values()}
+    mids |= {f"q{c}": F.max(c).over(we.rangeBetween(Window.unboundedPreceding, -1)) for c in maxes.values()}
+    values = {(w, c): f"m{w}{c}" for w, types in value_windows.items() for ty in sorted(types, key=str) for c in sums[ty]}
+    parts = {name: _block_part(c, w // B - 1) if w // B >= 2 else zero[c] for (w, c), name in values.items()}
+    own = F.col("_w").isNull()
+    mid = (
+        marked_summary.select("_e", "_for", "_w", *[x.alias(name) for name, x in (mids | parts).items()])
+        .where(F.col("_for").isNotNull())
+        .groupBy("_e", F.col("_for").alias("_b"))
+        .agg(*[F.max(F.when(own, F.col(name))).alias(name) for name in mids], *[_total(c, F.sum(name)).alias(name) for (_, c), name in values.items()])
     )
 
     # 3. features of each distinct key: inside a bucket, prefix + middle + suffix;
