@@ -115,19 +115,24 @@ def log_loss(z: Column, label: Column) -> Column:
     return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
 
 
-def measure_groups(rows: DataFrame, fits: Mapping[int, GroupFit], names: Sequence[str] = FEATURE_NAMES) -> dict:
-    """For each group with a model and rows: ``accuracy, precision, recall, log_loss`` over its rows.
+def quality(z: Column, label: Column) -> list[Column]:
+    """Aggregates ``accuracy, precision, recall, log_loss`` of margins; class 1 is a positive margin.
 
-    Class 1 is a positive margin. Precision and recall are 0 when nothing counts for them.
+    Precision and recall are 0 when nothing counts for them.
     """
-    predicted, actual = F.col("_z") > 0, F.col("label") == 1
+    predicted, actual = z > 0, label == 1
     hits = F.count_if(predicted & actual)
-    scored = _with_models(rows, fits, names).groupBy(GROUP).agg(
+    return [
         F.avg((predicted == actual).cast("double")).alias("accuracy"),
         F.coalesce(F.try_divide(hits, F.count_if(predicted)), F.lit(0.0)).alias("precision"),
         F.coalesce(F.try_divide(hits, F.count_if(actual)), F.lit(0.0)).alias("recall"),
-        F.avg(log_loss(F.col("_z"), F.col("label"))).alias("log_loss"),
-    )
+        F.avg(log_loss(z, label)).alias("log_loss"),
+    ]
+
+
+def measure_groups(rows: DataFrame, fits: Mapping[int, GroupFit], names: Sequence[str] = FEATURE_NAMES) -> dict:
+    """The ``quality`` of each group's model over the group's rows, for groups that have both."""
+    scored = _with_models(rows, fits, names).groupBy(GROUP).agg(*quality(F.col("_z"), F.col("label")))
     return {r[GROUP]: r for r in scored.collect()}
 
 

@@ -103,7 +103,7 @@ def entity_time_grid(stored: DataFrame, as_of_times: Sequence[datetime | str]) -
     times = [F.lit(utc(t)).cast("timestamp") for t in as_of_times]
     parts = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entities = stored.select("entity_id").distinct().repartition(parts, F.xxhash64("entity_id"))
-    return entities.select("entity_id", F.explode(F.array(*times)).alias("as_of_ts"))
+    return entities.select("entity_id", F.explode(F.array(*times).cast("array<timestamp>")).alias("as_of_ts"))
 
 
 def default_daily_times() -> list[datetime]:

@@ -67,6 +67,12 @@ EXACT = "decimal(28,18)"
 EXACT_SUM = "decimal(36,18)"
 
 
+def exact_parts(value: Column) -> tuple[Column, Column]:
+    """A double as a decimal, whose sums are exact, and a double with whatever that can't hold (usually 0)."""
+    exact = value.try_cast(EXACT)
+    return exact, value - F.coalesce(exact.cast("double"), F.lit(0.0))
+
+
 def _total(c: str, total: Column) -> Column:
     return F.coalesce(total.cast(EXACT_SUM), F.lit(0).cast(EXACT_SUM)) if c.startswith("_s") else F.coalesce(total, F.lit(0.0 if c.startswith("_g") else 0))
 
@@ -145,8 +151,7 @@ def window_aggregates(
             value_windows.setdefault(s.window_us, set()).add(s.event_type)
 
     t = F.unix_micros(F.col("occurred_at"))
-    exact = F.col("value").try_cast(EXACT)
-    rest = F.col("value") - F.coalesce(exact.cast("double"), F.lit(0.0))
+    exact, rest = exact_parts(F.col("value"))
     ev = events.where(F.col("entity_id").isNotNull() & F.col("occurred_at").isNotNull()).select(
         F.col("entity_id").alias("_e"),
         t.alias("_t"),

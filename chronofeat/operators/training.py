@@ -137,8 +137,8 @@ def standardize(imputed: DataFrame, means: Sequence[float] | None = None, scales
     )
 
 
-def check_trainable(split_df: DataFrame, all_splits: bool = True) -> int:
-    """Refuse an empty or single-class train split and, unless told otherwise, other empty splits; returns n_train."""
+def check_trainable(split_df: DataFrame, needed: Sequence[str] = ("val", "test")) -> int:
+    """Refuse an empty or single-class train split, and any of the ``needed`` splits that is empty; returns n_train."""
     row = split_df.agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "val").alias("n_val"),
@@ -147,8 +147,9 @@ def check_trainable(split_df: DataFrame, all_splits: bool = True) -> int:
     ).take(1)[0]
     if row["n_train"] == 0:
         raise TrainingDataError("empty train split")
-    if all_splits and (row["n_val"] == 0 or row["n_test"] == 0):
-        raise TrainingDataError("empty validation or test split")
+    empty = [name for name in needed if row[f"n_{name}"] == 0]
+    if empty:
+        raise TrainingDataError(f"empty splits: {empty}")
     if row["pos"] == 0 or row["pos"] == row["n_train"]:
         raise TrainingDataError("the train split has only one class")
     return int(row["n_train"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,12 @@ from chronofeat.operators import events as E
 from chronofeat.operators import features as FT
 from chronofeat.operators import models as M
 from chronofeat.operators import monitoring as MON
+from chronofeat.operators import outcomes as OUT
 from chronofeat.operators import scoring as SC
+from chronofeat.operators import skew as SK
 from chronofeat.operators import training as TR
 from chronofeat.plans import pipelines as PL
+from chronofeat.plans import retraining as RT
 from chronofeat.session import join_path, workspace
 from chronofeat.sources import fs
 from chronofeat.sources.event_store import EventStore
@@ -526,7 +529,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     split = _split_rows(spark, data_dir).persist()
     try:
-        n_train = TR.check_trainable(split, all_splits=False)
+        n_train = TR.check_trainable(split, needed=())
         imp = TR.impute_mean(split)
         means, scales = TR.scaling(imp)
         train = TR.standardize(imp, means, scales).where(F.col("split") == "train").select(*NAMES, "label").persist()
@@ -551,6 +554,30 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, cutoffs: Sequence[
         labeled.unpersist()
 
 
+def outcome_training_set(spark: SparkSession, data_dir: str, outcome_type: str = "purchase", horizon: timedelta = timedelta(days=7),
+                         observed_until: str | datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """Daily features labelled by whether a purchase follows, split by time without overlap."""
+    return OUT.outcome_training_set(_stored(spark, data_dir), FT.default_daily_times(), outcome_type, horizon, observed_until)
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and feature, how many values serving could not have known because events arrived late."""
+    return SK.training_serving_skew(_stored(spark, data_dir), FT.default_daily_times())
+
+
+def tune_model(spark: SparkSession, data_dir: str, strengths: Sequence[float] = (0.01, 1.0, 100.0), history_days: Sequence[int] = (14, 28, 60)) -> DataFrame:
+    """Compare regularisation strengths and lengths of training history, and register the best model."""
+    return RT.tune_model(ModelStore(spark, workspace(spark, "tuning")), _labeled(spark, data_dir), strengths, history_days)
+
+
+def gated_retraining(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
+    """Retrain beside the model in production, and promote the new one only if it is better."""
+    root = workspace(spark, "gated-retraining")
+    models = ModelStore(spark, join_path(root, "models"))
+    models.adopt(_registry(spark, data_dir), _promotions(spark, data_dir))
+    return RT.retrain_if_better(models, _labeled(spark, data_dir), join_path(root, "manifest"), model_version=model_version)
+
+
 _MODEL_COLUMNS = [
     "model_version", "feature_set_id", "feature_set_version", "training_dataset_version", "feature_names",
     "mean", "scale", "coef", "intercept", "metrics", "feature_importance",

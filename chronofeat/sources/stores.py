@@ -10,7 +10,7 @@ driver.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -257,7 +257,7 @@ class FeatureSetStore:
 MODEL_TABLE_SCHEMA = (
     "model_version string, feature_set_id string, feature_set_version string, training_dataset_version string, "
     "feature_names array<string>, mean array<double>, scale array<double>, coef array<double>, intercept double, "
-    "trained_at timestamp, metrics map<string,double>, feature_importance map<string,double>"
+    "trained_at timestamp, metrics map<string,double>, feature_importance map<string,double>, settings map<string,double>"
 )
 
 
@@ -287,6 +287,17 @@ class ModelStore:
         if not existing:
             model_row.coalesce(1).write.mode("append").parquet(self.models_dir)
 
+    def adopt(self, registry: DataFrame, promotions: DataFrame) -> None:
+        """Start an empty store with the models and promotions of another."""
+        registry.write.mode("errorifexists").parquet(self.models_dir)
+        promotions.write.mode("errorifexists").parquet(self.promotions_dir)
+
     def promote(self, model_version: str, promoted_at: datetime) -> None:
         rec = self.spark.createDataFrame([(model_version, promoted_at)], MODEL_PROMOTION_SCHEMA)
         rec.coalesce(1).write.mode("append").parquet(self.promotions_dir)
+
+    def promote_next(self, model_version: str) -> None:
+        """Promote a version now, or just after the latest promotion if that is dated later."""
+        after = self.promotions().agg((F.max("promoted_at") + F.expr("interval 1 microsecond")).alias("t")).select(F.unix_micros("t")).first()[0]
+        now = datetime.now(timezone.utc)
+        self.promote(model_version, now if after is None else max(now, datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=after)))
