@@ -25,6 +25,8 @@ INDEX = "page_id long, url string, archive string, offset long, length long, dig
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 #: Ranges with a gap of up to so many bytes are read at once, up to so many bytes at a time.
 MAX_GAP, MAX_READ = 64_000, 16_000_000
+#: Archive bytes that one task reads at least, if there are cores for it, and about at most.
+MIN_TASK, MAX_TASK = 1_000_000, 128_000_000
 
 
 def _opened(path: str):
@@ -141,5 +143,9 @@ def read_records(selected: DataFrame, payloads: bool = True) -> DataFrame:
         if source:
             source.close()
 
-    by_place = selected.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    places = selected.select("archive", "offset", "length")
+    # The index rows are small, but what they point to is not: the number of tasks follows the bytes to read.
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = 1 + max(size // MAX_TASK, min(size // MIN_TASK, selected.sparkSession.sparkContext.defaultParallelism))
+    by_place = places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return by_place.mapInPandas(read, RECORD)
