@@ -6,6 +6,7 @@ All instants are Spark TIMESTAMP (UTC instants). Arithmetic is done on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -37,6 +38,10 @@ def micros_of(value: str | datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def all_midnights(times: Sequence[str | datetime]) -> bool:
+    return all(micros_of(t) % DAY_US == 0 for t in times)
+
+
 def floor_div(x: Column, d: int) -> Column:
     """Exact floor division of a bigint column by a positive constant."""
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("bigint")

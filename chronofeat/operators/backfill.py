@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofeat.functions.featureset import DEFAULT_FEATURE_SET, FeatureSet, FeatureSpec
-from chronofeat.functions.timeutil import micros_of, utc
+from chronofeat.functions.timeutil import all_midnights, micros_of, utc
 from chronofeat.operators.features import point_in_time_features
 
 MEAN_TOLERANCE = 1e-9
@@ -83,7 +83,7 @@ def corrections(stored: DataFrame, late: DataFrame, old: DataFrame, times: Seque
     """``reached_rows`` with the features as ``stored``, which has the late events too, gives them now."""
     rows = reached_rows(late, old, [utc(t) for t in times], feature_set)
     events = stored.join(rows.select("entity_id").distinct(), "entity_id", "left_semi")
-    return point_in_time_features(events, rows, feature_set)
+    return point_in_time_features(events, rows, feature_set, midnights=all_midnights(times))
 
 
 def changed_rows(corrected: DataFrame, feature_set: FeatureSet = DEFAULT_FEATURE_SET) -> DataFrame:

@@ -38,10 +38,13 @@ def point_in_time_features(
     entity_col: str = "entity_id",
     time_col: str = "as_of_ts",
     keep_aux: bool = False,
+    midnights: bool = False,
 ) -> DataFrame:
     """Key rows (repeats and extra columns kept) with the feature set's values at
-    each key's time, ``feature_set_version`` and ``warnings`` (';'-joined)."""
-    df = window_aggregates(stored, keys, feature_set.features, entity_col, time_col)
+    each key's time, ``feature_set_version`` and ``warnings`` (';'-joined).
+
+    Set ``midnights`` for keys that all lie on UTC midnights, as a daily grid's do."""
+    df = window_aggregates(stored, keys, feature_set.features, entity_col, time_col, midnights=midnights)
     aux = [c for c in df.columns if "__" in c]
     if not keep_aux:
         df = df.drop(*aux)

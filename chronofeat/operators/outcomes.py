@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronofeat.functions.featureset import DEFAULT_FEATURE_SET, FeatureSet
-from chronofeat.functions.timeutil import utc
+from chronofeat.functions.timeutil import all_midnights, utc
 from chronofeat.operators import features as FT
 from chronofeat.operators import training as TR
 
@@ -54,7 +54,7 @@ def outcome_training_set(
     end included), else 0. Features see events up to the time only.
     """
     kept = settled_times(times, horizon, observed_until, [train_end, val_end])
-    rows = FT.point_in_time_features(stored, FT.entity_time_grid(stored, kept), feature_set)
+    rows = FT.point_in_time_features(stored, FT.entity_time_grid(stored, kept), feature_set, midnights=all_midnights(kept))
     followed = followed_keys(stored, kept, outcome_type, horizon).withColumn("_followed", F.lit(1))
     labeled = rows.join(followed, ["entity_id", "as_of_ts"], "left").withColumn("label", F.coalesce("_followed", F.lit(0)))
     return TR.time_split(labeled, train_end, val_end).select("entity_id", "as_of_ts", *feature_set.names, "label", "split")

@@ -7,22 +7,28 @@ without bound.
 Plan (skew-safe: no task ever holds one entity's whole history)
 ----------------------------------------------------------------
 Time is cut into buckets of width B (the gcd of the feature windows, at most one
-hour). Bucket b holds the times in ((b - 1)B, bB], the same half-open shape as the
+day). Bucket b holds the times in ((b - 1)B, bB], the same half-open shape as the
 feature windows, so every window is a run of k = w/B buckets shifted to T.
 
 Per-(entity, bucket) totals come from one hash aggregate, combined map-side, and
 are windowed per entity over bucket numbers (rows bounded by the time span, not by
-the events). All frames run from the start of their partition, which Spark evaluates in
-one pass; a bounded sliding frame would be summed again for every row (rows times k).
-The "middle" count over buckets b - k + 1 .. b - 1 is the running total through b - 1
+the events). A window of few buckets is added up from their totals directly. Over a
+long one this would cost k additions a row, so all its frames run from the start of
+their partition, which Spark evaluates in one pass:
+the "middle" count over buckets b - k + 1 .. b - 1 is the running total through b - 1
 minus the running total through b - k. Sums of values are never subtracted: bucket
 numbers are cut into blocks of k - 1, so a middle is the end of one block and the start
 of the next. Each block is summed from both ends, and a marker at the middle's first
 bucket reads the sum from there to the end of its block. An unbounded frame gives the
 last matching event before a bucket.
 
-* A key on a bucket boundary (T = bB: midnights, whole hours, every key of a daily
-  grid) needs nothing else: its window is exactly buckets b - k + 1 .. b, the
+Keys that are all midnights, as those of a daily grid, are the plain case
+(``_features_on_edges``): key rows and bucket totals go to their entity's task once, and
+each key's windows are read off there, without a join.
+
+Other keys may lie anywhere:
+
+* A key on a bucket boundary (T = bB) needs nothing else: its window is exactly buckets b - k + 1 .. b, the
   middle sums plus the bucket's own total.
 * A key inside a bucket splits each window exactly into three parts:
 
@@ -56,10 +62,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronofeat.functions.featureset import HOUR_US, FeatureSpec
+from chronofeat.functions.featureset import DAY_US, HOUR_US, FeatureSpec
 from chronofeat.functions.timeutil import ceil_div, floor_div
 
-MAX_BUCKET_US = HOUR_US
+MAX_BUCKET_US = DAY_US
+#: Windows of at most this many buckets are added up bucket by bucket.
+SHORT_WINDOW = 32
 
 
 EXACT = "decimal(28,18)"
@@ -77,8 +85,14 @@ def _total(c: str, total: Column) -> Column:
     return F.coalesce(total.cast(EXACT_SUM), F.lit(0).cast(EXACT_SUM)) if c.startswith("_s") else F.coalesce(total, F.lit(0.0 if c.startswith("_g") else 0))
 
 
+def _short_middle(c: str, we, k: int) -> Column:
+    return _total(c, F.sum(c).over(we.rangeBetween(1 - k, -1)))
+
+
 def _middle_count(c: str, we, k: int) -> Column:
-    """Total of count column ``c`` over the buckets b - k + 1 .. b - 1, as the difference of two running totals."""
+    """Total of count column ``c`` over the buckets b - k + 1 .. b - 1; for a long window the difference of two running totals."""
+    if k <= SHORT_WINDOW:
+        return _short_middle(c, we, k)
     upto = lambda n: F.coalesce(F.sum(c).over(we.rangeBetween(Window.unboundedPreceding, n)), F.lit(0))
     return upto(-1) - upto(-k)
 
@@ -127,6 +141,56 @@ def _match(event_type: str | None) -> Column:
     return F.col("event_type") == F.lit(event_type)
 
 
+def _features_on_edges(events: DataFrame, keys: DataFrame, specs: Sequence[FeatureSpec], width: int, measures, entity_col: str, time_col: str) -> DataFrame:
+    """``window_aggregates`` for keys that all lie on bucket edges.
+
+    The keys' own columns travel with them. The rows are dealt to a fixed number of
+    partitions: they compress so well that partitions merged by their size on disk would
+    be many times larger in memory.
+    """
+    counts, sums, maxes = measures
+    additive = [*counts.values(), *(c for pair in sums.values() for c in pair)]
+    totals = events.groupBy("_e", "_b").agg(*[F.sum(c).alias(c) for c in additive], *[F.max(c).alias(c) for c in maxes.values()])
+    at = F.unix_micros(F.col(time_col))
+    off_edge = F.raise_error(F.lit("a key time is no UTC midnight")).cast("bigint")
+    rest = [c for c in keys.columns if c not in (entity_col, time_col)]
+    key_rows = keys.select(
+        F.col(entity_col).alias("_e"),
+        F.when(F.pmod(at, F.lit(width)) != 0, off_edge).otherwise(ceil_div(at, width)).alias("_b"),
+        F.lit(True).alias("_key"),
+        *[F.col(c).alias(f"k_{c}") for c in rest],
+    )
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = totals.unionByName(key_rows, allowMissingColumns=True).repartition(parts, "_e")
+    we = Window.partitionBy("_e").orderBy("_b")
+
+    def window_sum(window_us: int, c: str) -> Column:
+        return _total(c, F.sum(c).over(we.rangeBetween(1 - window_us // width, 0)))
+
+    sums_of_keys: dict[str, Column] = {}
+    outs: dict[str, Column] = {}
+    for i, s in enumerate(specs):
+        if s.kind == "recency":
+            sums_of_keys[f"l{i}"] = F.max(maxes[s.event_type]).over(we.rangeBetween(Window.unboundedPreceding, 0))
+            outs[s.name] = (F.col("_b") * F.lit(width) - F.col(f"l{i}")) / F.lit(1e6)
+            outs[f"{s.name}__last"] = F.timestamp_micros(F.col(f"l{i}"))
+            continue
+        n = F.col(f"n{i}")
+        sums_of_keys[f"n{i}"] = window_sum(s.window_us, counts[s.event_type])
+        if s.kind == "count":
+            outs[s.name] = n.cast("double")
+            continue
+        sums_of_keys[f"x{i}"], sums_of_keys[f"r{i}"] = (window_sum(s.window_us, c) for c in sums[s.event_type])
+        outs[s.name] = F.when(n > 0, (F.col(f"x{i}").cast("double") + F.col(f"r{i}")) / n)
+        outs[f"{s.name}__n"] = n.cast("bigint")
+    own = {entity_col: F.col("_e"), time_col: F.timestamp_micros(F.col("_b") * F.lit(width))} | {c: F.col(f"k_{c}") for c in rest}
+    return (
+        rows.select("_e", "_b", "_key", *[f"k_{c}" for c in rest], *[x.alias(name) for name, x in sums_of_keys.items()])
+        .where("_key")
+        .select(*[own[c].alias(c) for c in keys.columns], *[x.alias(name) for name, x in outs.items()])
+    )
+
+
 def window_aggregates(
     events: DataFrame,
     keys: DataFrame,
@@ -134,9 +198,13 @@ def window_aggregates(
     entity_col: str = "entity_id",
     time_col: str = "as_of_ts",
     max_bucket_us: int = MAX_BUCKET_US,
+    midnights: bool = False,
 ) -> DataFrame:
     """Features of ``specs`` for every row of ``keys``.
 
+    ``midnights`` states that every key time is a UTC midnight, which saves the work for
+    other times; a key at another time is then an error.
+
     ``events`` needs entity_id, event_type, occurred_at and value (double, the
     payload value). Returns all key columns plus one column per spec, and for each
     mean spec ``<name>__n`` (matching events in the window) and for each recency
@@ -162,6 +230,8 @@ def window_aggregates(
     )
     additive = [*counts.values(), *(c for pair in sums.values() for c in pair)]
     zero = {c: _total(c, F.lit(None)) for c in additive}
+    if midnights and DAY_US % B == 0 and all(w // B <= SHORT_WINDOW for w in windows):
+        return _features_on_edges(ev, keys, specs, B, (counts, sums, maxes), entity_col, time_col)
 
     kd = (
         keys.select(F.col(entity_col).alias("_e"), F.unix_micros(F.col(time_col)).alias("_at"))
@@ -222,24 +292,34 @@ def window_aggregates(
             *[F.max(c).alias(c) for c in maxes.values()],
         )
     )
-    lengths = sorted({w // B - 1 for w in value_windows if w // B >= 2})
+    lengths = sorted({w // B - 1 for w in value_windows if w // B > SHORT_WINDOW})
     starts = kd.select("_e", F.col("_b").alias("_for")).distinct().select(
         "_e", "_for", F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<bigint>")).alias("_w")
     )
-    marked_summary = summary.unionByName(starts.withColumn("_b", F.col("_for") - F.col("_w")), allowMissingColumns=True)
+    if lengths:
+        marked_summary = summary.unionByName(starts.withColumn("_b", F.col("_for") - F.col("_w")), allowMissingColumns=True)
+    else:
+        marked_summary = summary.withColumn("_w", F.lit(None).cast("bigint"))
     we = Window.partitionBy("_e").orderBy("_b")
     mids = {f"o{c}": F.col(c) for c in [*additive, *maxes.values()]}
     mids |= {f"m{w}{c}": _middle_count(c, we, w // B) if w // B >= 2 else zero[c] for w in windows for c in counts.values()}
     mids |= {f"q{c}": F.max(c).over(we.rangeBetween(Window.unboundedPreceding, -1)) for c in maxes.values()}
     values = {(w, c): f"m{w}{c}" for w, types in value_windows.items() for ty in sorted(types, key=str) for c in sums[ty]}
-    parts = {name: _block_part(c, w // B - 1) if w // B >= 2 else zero[c] for (w, c), name in values.items()}
+
+    def value_part(w: int, c: str) -> Column:
+        if w // B < 2:
+            return zero[c]
+        return _block_part(c, w // B - 1) if w // B > SHORT_WINDOW else F.when(own, _short_middle(c, we, w // B))
+
     own = F.col("_w").isNull()
-    mid = (
-        marked_summary.select("_e", "_for", "_w", *[x.alias(name) for name, x in (mids | parts).items()])
-        .where(F.col("_for").isNotNull())
-        .groupBy("_e", F.col("_for").alias("_b"))
-        .agg(*[F.max(F.when(own, F.col(name))).alias(name) for name in mids], *[_total(c, F.sum(name)).alias(name) for (_, c), name in values.items()])
-    )
+    parts = {name: value_part(w, c) for (w, c), name in values.items()}
+    mid = marked_summary.select("_e", "_for", "_w", *[x.alias(name) for name, x in (mids | parts).items()]).where(F.col("_for").isNotNull())
+    if lengths:
+        mid = mid.groupBy("_e", F.col("_for").alias("_b")).agg(
+            *[F.max(F.when(own, F.col(name))).alias(name) for name in mids], *[_total(c, F.sum(name)).alias(name) for (_, c), name in values.items()]
+        )
+    else:
+        mid = mid.withColumnRenamed("_for", "_b").drop("_w")
 
     # 3. features of each distinct key: inside a bucket, prefix + middle + suffix;
     # on a boundary, the bucket's own total + middle. Both kinds of key meet the

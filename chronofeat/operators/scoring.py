@@ -44,9 +44,10 @@ def batch_score(
     feature_set: FeatureSet = DEFAULT_FEATURE_SET,
     entity_col: str = "entity_id",
     time_col: str = "as_of_ts",
+    midnights: bool = False,
 ) -> DataFrame:
     """Score every key on freshly computed point-in-time features with one model."""
-    feats = point_in_time_features(stored, keys, feature_set, entity_col, time_col)
+    feats = point_in_time_features(stored, keys, feature_set, entity_col, time_col, midnights=midnights)
     names = feature_set.names
     values = {n: F.col(n) for n in names}
     sc = score_columns(model, values)

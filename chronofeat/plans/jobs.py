@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chronofeat.functions.featureset import DAY_US, DEFAULT_FEATURE_SET, FEATURE_NAMES, PURCHASE_FEATURE_SET, FeatureSet
 from chronofeat.functions.fingerprint import feature_vector_id as fingerprint
-from chronofeat.functions.timeutil import daily_midnights, ts_lit, utc
+from chronofeat.functions.timeutil import all_midnights, daily_midnights, ts_lit, utc
 from chronofeat.operators import backtest as BT
 from chronofeat.operators import events as E
 from chronofeat.operators import features as FT
@@ -191,13 +191,13 @@ def entity_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_feature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
-    return FT.point_in_time_features(stored, _grid_keys(stored))
+    return FT.point_in_time_features(stored, _grid_keys(stored), midnights=True)
 
 
 def materialize_snapshot(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:
     stored = _stored(spark, data_dir)
     offline = OfflineStore(spark, workspace(spark, "offline"))
-    _, snap = PL.materialize_snapshot(offline, stored, _grid_keys(stored), job_id)
+    _, snap = PL.materialize_snapshot(offline, stored, _grid_keys(stored), job_id, midnights=True)
     return snap
 
 
@@ -212,7 +212,7 @@ def late_event_backfill(spark: SparkSession, data_dir: str, cutoff: str | dateti
     in_time = F.coalesce(F.col("ingested_at") <= ts_lit(cutoff), F.lit(False))
     PL.ingest(store, raw.where(in_time))
     stored, first_loads = store.read(), store.commits()
-    old_job, _ = PL.materialize_snapshot(offline, stored, FT.entity_time_grid(stored, times))
+    old_job, _ = PL.materialize_snapshot(offline, stored, FT.entity_time_grid(stored, times), midnights=all_midnights(times))
     PL.ingest(store, raw.where(~in_time))
     late = store.read_with_batch().join(first_loads, "batch_id", "left_anti")
     return PL.backfill_snapshot(offline, store.read(), late, times, old_job, PL.new_job_id("snap"), join_path(root, "corrections"))
@@ -274,7 +274,7 @@ def nightly_feature_refresh(spark: SparkSession, data_dir: str, now: str | datet
     PL.refresh_online(online, _online(spark, data_dir), stored, utc(now))
     offline = OfflineStore(spark, join_path(root, "offline"))
     keys = FT.entity_time_grid(stored, [NIGHTLY_AS_OF])
-    _, snap = PL.materialize_snapshot(offline, stored, keys, job_id)
+    _, snap = PL.materialize_snapshot(offline, stored, keys, job_id, midnights=True)
     return snap.select("entity_id", "as_of_ts", "materialization_job_id", *NAMES, "warnings")
 
 
@@ -335,7 +335,7 @@ def score_and_store_predictions(spark: SparkSession, data_dir: str, job_id: str
     stored = _stored(spark, data_dir)
     model = _production_row(spark, data_dir) if model_version is None else M.model_row(_registry(spark, data_dir), model_version)
     preds = PredictionStore(spark, workspace(spark, "predictions"))
-    _, run = PL.score_and_store(preds, stored, _grid_keys(stored), model, job_id)
+    _, run = PL.score_and_store(preds, stored, _grid_keys(stored), model, job_id, midnights=True)
     return run
 
 
@@ -488,7 +488,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labeled(spark, d):
     stored = _stored(spark, d)
-    grid = FT.point_in_time_features(stored, _grid_keys(stored))
+    grid = FT.point_in_time_features(stored, _grid_keys(stored), midnights=True)
     return TR.attach_labels(grid, _labels(spark, d))
 
 
@@ -508,7 +508,7 @@ def dataset_manifest(spark: SparkSession, data_dir: str, dataset_version: str =
     """Manifest of the labelled dataset built on a freshly materialised snapshot."""
     stored = _stored(spark, data_dir)
     offline = OfflineStore(spark, workspace(spark, "offline"))
-    _, snap = PL.materialize_snapshot(offline, stored, _grid_keys(stored))
+    _, snap = PL.materialize_snapshot(offline, stored, _grid_keys(stored), midnights=True)
     split = TR.time_split(TR.attach_labels(snap, _labels(spark, data_dir)))
     return TR.dataset_manifest(split, dataset_version)
 
@@ -605,7 +605,7 @@ def _train_from_events(spark, data_dir, root, model_version) -> tuple[PL.Trained
     PL.ingest(store, _raw(spark, data_dir))
     stored = store.read()
     offline = OfflineStore(spark, join_path(root, "offline"))
-    job, snap = PL.materialize_snapshot(offline, stored, _grid_keys(stored))
+    job, snap = PL.materialize_snapshot(offline, stored, _grid_keys(stored), midnights=True)
     labeled = TR.attach_labels(snap, _labels(spark, data_dir))
     models = ModelStore(spark, join_path(root, "models"))
     trained = PL.train_model(
@@ -633,7 +633,7 @@ def train_then_score_snapshot(spark: SparkSession, data_dir: str, model_version:
     registry = models.models()
     model = M.model_row(registry, M.production_version(models.promotions(), registry))
     keys = offline.read(None).select("entity_id", "as_of_ts")
-    _, run = PL.score_and_store(PredictionStore(spark, join_path(root, "predictions")), stored, keys, model)
+    _, run = PL.score_and_store(PredictionStore(spark, join_path(root, "predictions")), stored, keys, model, midnights=True)
     return run
 
 

@@ -47,11 +47,12 @@ def materialize_snapshot(
     job_id: str | None = None,
     feature_set: FeatureSet = DEFAULT_FEATURE_SET,
     created_at: datetime | None = None,
+    midnights: bool = False,
 ) -> tuple[str, DataFrame]:
     """Compute features for ``keys``, write them under ``job_id`` (an existing id is
-    refused) and return the snapshot as read back."""
+    refused) and return the snapshot as read back. Set ``midnights`` for a daily grid."""
     job = job_id or new_job_id("snap")
-    rows = FT.point_in_time_features(stored, keys, feature_set)
+    rows = FT.point_in_time_features(stored, keys, feature_set, midnights=midnights)
     offline.write_snapshot(rows.select(*_snapshot_columns(feature_set)), job, feature_set, created_at)
     return job, read_snapshot(offline, job, feature_set)
 
@@ -114,10 +115,11 @@ def score_and_store(
     model,
     job_id: str | None = None,
     feature_set: FeatureSet = DEFAULT_FEATURE_SET,
+    midnights: bool = False,
 ) -> tuple[str, DataFrame]:
     """Batch-score ``keys`` and store the run under ``job_id``; returns it as read back."""
     job = job_id or new_job_id("run")
-    scored = SC.batch_score(stored, keys, model, feature_set).withColumn(
+    scored = SC.batch_score(stored, keys, model, feature_set, midnights=midnights).withColumn(
         "feature_set_version", F.lit(feature_set.version)
     )
     predictions.write_run(scored, job, model["model_version"], feature_set.version)
