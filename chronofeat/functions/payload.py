@@ -50,11 +50,19 @@ def _value_variant(parsed: Column) -> Column:
 
 def value_kind(parsed: Column) -> Column:
     """'absent', 'null', 'boolean', 'number', 'text' or 'other' for payload.value."""
-    vv = _value_variant(parsed)
-    t = F.schema_of_variant(vv)
+    return kind_of_type(value_type(parsed))
+
+
+def value_type(parsed: Column) -> Column:
+    """The type that payload.value is written in; NULL when absent, 'VOID' for a JSON null."""
+    return F.schema_of_variant(_value_variant(parsed))
+
+
+def kind_of_type(t: Column) -> Column:
+    """``value_kind`` of a ``value_type``; give it as a column of its own, as it is read several times."""
     return (
-        F.when(vv.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(vv), F.lit("null"))
+        F.when(t.isNull(), F.lit("absent"))
+        .when(t == "VOID", F.lit("null"))
         .when(t == "BOOLEAN", F.lit("boolean"))
         .when(t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL"), F.lit("number"))
         .when(t == "STRING", F.lit("text"))
@@ -98,12 +106,12 @@ def has_value(kind: Column) -> Column:
     return ~kind.isin("absent", "null")
 
 
-def canonical_json(payload: Column, parsed: Column) -> Column:
-    """Key-sorted JSON text of the object; '{}' for a blank payload.
+def canonical_json(payload: Column, written: Column) -> Column:
+    """Key-sorted JSON text of the object, which Spark wrote as ``written``; '{}' for a blank payload.
 
     A parsed number beyond the range of doubles would be written as the text "Infinity".
     A payload with such a number keeps its own text.
     """
-    written, infinite = F.to_json(parsed), '"-?Infinity"'
+    infinite = '"-?Infinity"'
     lost = F.regexp_count(written, F.lit(infinite)) > F.regexp_count(payload, F.lit(infinite))
     return F.when(is_blank(payload), F.lit("{}")).when(written.contains('Infinity"') & lost, trimmed(payload)).otherwise(written)

@@ -68,12 +68,12 @@ def _with_validation(raw: DataFrame) -> DataFrame:
     whole = F.try_variant_get("_l", "$[1]", "bigint") == mark
     parsed = listed.select("*", F.when(whole, F.try_variant_get("_l", "$[0]", "variant")).alias("_v")).drop("_l")
     v = F.col("_v")
-    kind = P.value_kind(v)
-    staged = parsed.select(
+    typed = parsed.select("*", P.value_type(v).alias("_type"), F.to_json(v).alias("_written"))
+    staged = typed.select(
         "*",
         (F.col("_tp").isNull() | (F.col("_tp") == F.lit(""))).alias("_blank"),
         (v.isNotNull() & F.col("_tp").startswith("{")).alias("_obj"),
-        kind.alias("_kind"),
+        P.kind_of_type(F.col("_type")).alias("_kind"),
     )
     reason = (
         F.when(F.col("event_id").isNull(), F.lit("missing_event_id"))
@@ -88,7 +88,7 @@ def _with_validation(raw: DataFrame) -> DataFrame:
     value = F.when(F.col("_blank"), F.lit(0.0)).otherwise(P.value_double(v, F.col("_kind")))
     return staged.select(
         *RAW_COLUMNS,
-        P.canonical_json(F.col("payload"), v).alias("_payload_json"),
+        P.canonical_json(F.col("payload"), F.col("_written")).alias("_payload_json"),
         value.alias("_value"),
         F.when(F.col("_blank"), F.lit(False)).otherwise(P.has_value(F.col("_kind"))).alias("has_value"),
         reason.alias("reject_reason"),
