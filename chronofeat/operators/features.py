@@ -91,7 +91,7 @@ def feature_vectors(stored: DataFrame, keys: DataFrame, feature_set: FeatureSet
     )
 
 
-def entity_time_grid(stored: DataFrame, as_of_times: Sequence[datetime | str]) -> DataFrame:
+def entity_time_grid(stored: DataFrame, as_of_times: Sequence[datetime | str], among: DataFrame | None = None) -> DataFrame:
     """Every stored entity paired with every as-of time (including times before
     its first event). The times are a fixed parameter list, expanded in place
     with ``explode`` rather than joined.
@@ -102,8 +102,14 @@ def entity_time_grid(stored: DataFrame, as_of_times: Sequence[datetime | str]) -
     first. The count-based repartition is on a hash of the id: one on the id
     itself would be folded into the distinct's own shuffle, which adaptive
     execution merges again.
+
+    With ``among``, a table of ``entity_id`` and ``as_of_ts``, only the grid's rows that it
+    names are returned. They are found from its side, without expanding the grid.
     """
     times = [F.lit(utc(t)).cast("timestamp") for t in as_of_times]
+    if among is not None:
+        named = among.select("entity_id", "as_of_ts").where(F.col("as_of_ts").isin(times)).distinct()
+        return named.join(stored.select("entity_id").distinct(), "entity_id", "left_semi")
     parts = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entities = stored.select("entity_id").distinct().repartition(parts, F.xxhash64("entity_id"))
     return entities.select("entity_id", F.explode(F.array(*times).cast("array<timestamp>")).alias("as_of_ts"))

@@ -487,9 +487,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labeled(spark, d):
-    stored = _stored(spark, d)
-    grid = FT.point_in_time_features(stored, _grid_keys(stored), midnights=True)
-    return TR.attach_labels(grid, _labels(spark, d))
+    """The daily grid's labelled rows; features are computed for these alone, as the join drops all others."""
+    stored, labels = _stored(spark, d), _labels(spark, d)
+    keys = FT.entity_time_grid(stored, FT.default_daily_times(), among=labels)
+    return TR.attach_labels(FT.point_in_time_features(stored, keys, midnights=True), labels)
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,3 +23,12 @@ def test_a_key_off_midnight_is_refused(spark):
     events = stored(spark, [event("a", "e", "click", D)])
     with pytest.raises(Exception, match="no UTC midnight"):
         FT.point_in_time_features(events, keys(spark, [("e", D + hours(1))]), midnights=True).collect()
+
+
+def test_a_grid_among_given_rows_is_that_part_of_the_grid(spark):
+    events = stored(spark, [event("a", "e1", "click", D), event("b", "e2", "view", D)])
+    times = [D, D + days(1)]
+    labels = keys(spark, [("e1", D), ("e1", D), ("e1", D + hours(1)), ("e2", D + days(1)), ("e2", D + days(2)), ("unknown", D), (None, D)])
+    part = FT.entity_time_grid(events, times, among=labels)
+    assert sorted(map(tuple, part.collect())) == sorted(map(tuple, FT.entity_time_grid(events, times).intersect(labels).collect()))
+    assert part.count() == 2
