@@ -518,12 +518,19 @@ def _split_rows(spark, d):
     return TR.time_split(_labeled(spark, d)).where(F.col("split").isNotNull())
 
 
+def _written_split_rows(spark, d):
+    """``_split_rows`` written once, for jobs that read them for statistics first and then for their result."""
+    path = workspace(spark, "split-rows")
+    _split_rows(spark, d).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.impute_mean(_split_rows(spark, data_dir)).select("entity_id", "as_of_ts", "split", "label", *NAMES)
+    return TR.impute_mean(_written_split_rows(spark, data_dir)).select("entity_id", "as_of_ts", "split", "label", *NAMES)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    imp = TR.impute_mean(_split_rows(spark, data_dir))
+    imp = TR.impute_mean(_written_split_rows(spark, data_dir))
     return TR.standardize(imp).select("entity_id", "as_of_ts", "split", "label", *NAMES)
 
 

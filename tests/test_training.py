@@ -77,3 +77,10 @@ def test_snapshot_is_scored_with_the_model_just_trained(spark, sf0001):
     assert 0 < known.sum() < len(run)
     assert np.allclose(run.proba_pos[known], 1 / (1 + np.exp(-z[known])), atol=1e-6)
     assert (run.prediction[~known] == -1).all() and run.proba_pos[~known].isna().all()
+
+
+def test_standardize_reads_the_events_once(spark, sf0001):
+    from chronofeat.plans import jobs
+
+    for job in (jobs.impute_mean, jobs.standardize):
+        assert not any("entity_events" in f for f in job(spark, sf0001).inputFiles())
