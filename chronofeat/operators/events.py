@@ -2,8 +2,8 @@
 
 Every function maps DataFrames to DataFrames; nothing here performs I/O.
 Validation is a projection (no shuffle). Deduplication is one aggregation keyed on
-``event_id`` whose ordering struct is reduced with ``min``, so repeated ids are
-combined map-side before the shuffle and no id's copies are ever gathered whole.
+``event_id`` whose ordering struct is reduced with ``min``, one row after the other, so
+no id's copies are ever held together.
 """
 
 from __future__ import annotations
@@ -183,8 +183,14 @@ def dedupe_by_rank(normalized: DataFrame) -> DataFrame:
 
 def stored_events(raw: DataFrame) -> DataFrame:
     """The rows an event store holds after loading ``raw`` into an empty store:
-    validated, rejects removed, one row per event id."""
-    return dedupe_by_rank(normalize_events(raw))
+    validated, rejects removed, one row per event id.
+
+    Raw rows are dealt out by event id first. So they are shuffled and sorted once, and
+    validated in tasks of even size however few and large the input's files are. Rows
+    without an id are rejects, and would all meet in one task.
+    """
+    dealt = raw.select(*RAW_COLUMNS).where(F.col("event_id").isNotNull()).repartition("event_id")
+    return dedupe_by_rank(normalize_events(dealt))
 
 
 def dedupe_events(raw: DataFrame) -> DataFrame:

@@ -59,7 +59,14 @@ def _raw(spark, d):
 
 def _stored(spark, d):
     """The rows the event store holds after loading the whole raw feed."""
-    return E.stored_events(_raw(spark, d))
+    return E.stored_events(load_table(spark, d, "entity_events", spread=False))
+
+
+def _history(spark, d, columns=("entity_id", "event_type", "occurred_at", "value")):
+    """``columns`` of ``_stored``, written once, for jobs that read the events several times."""
+    path = workspace(spark, "history")
+    _stored(spark, d).select(*columns).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _keys(spark, d):
@@ -156,7 +163,8 @@ def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_history_up_to(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
-    return E.entity_history_up_to(_stored(spark, data_dir), as_of)
+    columns = ("event_id", "entity_id", "event_type", "occurred_at", "payload_json")
+    return E.entity_history_up_to(_history(spark, data_dir, columns), as_of)
 
 
 def events_in_window(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF,
@@ -168,13 +176,13 @@ def events_in_window(spark: SparkSession, data_dir: str, as_of: str | datetime =
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.point_in_time_features(_stored(spark, data_dir), _keys(spark, data_dir))
+    return FT.point_in_time_features(_history(spark, data_dir), _keys(spark, data_dir))
 
 
 def feature_set_versions(spark: SparkSession, data_dir: str, feature_set: FeatureSet = PURCHASE_FEATURE_SET) -> DataFrame:
     """Record a feature set and compute it at every decision key, next to the default set."""
     FeatureSetStore(spark, workspace(spark, "feature-sets")).record(feature_set)
-    feats = FT.point_in_time_features(_stored(spark, data_dir), _keys(spark, data_dir), feature_set)
+    feats = FT.point_in_time_features(_history(spark, data_dir), _keys(spark, data_dir), feature_set)
     return feats.select(
         "entity_id",
         "as_of_ts",
@@ -190,12 +198,12 @@ def entity_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_feature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = _stored(spark, data_dir)
+    stored = _history(spark, data_dir)
     return FT.point_in_time_features(stored, _grid_keys(stored), midnights=True)
 
 
 def materialize_snapshot(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:
-    stored = _stored(spark, data_dir)
+    stored = _history(spark, data_dir)
     offline = OfflineStore(spark, workspace(spark, "offline"))
     _, snap = PL.materialize_snapshot(offline, stored, _grid_keys(stored), job_id, midnights=True)
     return snap
@@ -219,26 +227,26 @@ def late_event_backfill(spark: SparkSession, data_dir: str, cutoff: str | dateti
 
 
 def rolling_mean_7d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.rolling_mean(_stored(spark, data_dir), _keys(spark, data_dir)).select(
+    return FT.rolling_mean(_history(spark, data_dir), _keys(spark, data_dir)).select(
         "entity_id", "as_of_ts", "value_mean", "n"
     )
 
 
 def rolling_count_by_type(spark: SparkSession, data_dir: str, event_type: str | None = "click",
                           window_us: int = 7 * DAY_US) -> DataFrame:
-    return FT.rolling_count_by_type(_stored(spark, data_dir), _keys(spark, data_dir), event_type, window_us)
+    return FT.rolling_count_by_type(_history(spark, data_dir), _keys(spark, data_dir), event_type, window_us)
 
 
 def click_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.recency(_stored(spark, data_dir), _keys(spark, data_dir))
+    return FT.recency(_history(spark, data_dir), _keys(spark, data_dir))
 
 
 def rolling_count_all(spark: SparkSession, data_dir: str, window_us: int = DAY_US) -> DataFrame:
-    return FT.rolling_count(_stored(spark, data_dir), _keys(spark, data_dir), window_us)
+    return FT.rolling_count(_history(spark, data_dir), _keys(spark, data_dir), window_us)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.feature_vectors(_stored(spark, data_dir), _keys(spark, data_dir))
+    return FT.feature_vectors(_history(spark, data_dir), _keys(spark, data_dir))
 
 
 def feature_vector_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,12 +262,12 @@ def feature_vector_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.latest_features(_stored(spark, data_dir))
+    return FT.latest_features(_history(spark, data_dir))
 
 
 def refresh_online_store(spark: SparkSession, data_dir: str, now: str | datetime = DEFAULT_NOW) -> DataFrame:
     online = OnlineStore(spark, workspace(spark, "online"))
-    return PL.refresh_online(online, _online(spark, data_dir), _stored(spark, data_dir), utc(now))
+    return PL.refresh_online(online, _online(spark, data_dir), _history(spark, data_dir), utc(now))
 
 
 def nightly_feature_refresh(spark: SparkSession, data_dir: str, now: str | datetime = DEFAULT_NOW,
@@ -287,13 +295,13 @@ def lookup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_features(spark: SparkSession, data_dir: str, now: str | datetime = DEFAULT_NOW,
                      stale_seconds: float = 86400.0) -> DataFrame:
-    return SC.resolve_features(_stored(spark, data_dir), _keys(spark, data_dir), _online(spark, data_dir), now, stale_seconds)
+    return SC.resolve_features(_history(spark, data_dir), _keys(spark, data_dir), _online(spark, data_dir), now, stale_seconds)
 
 
 def resolve_features_strict(spark: SparkSession, data_dir: str, now: str | datetime = DEFAULT_NOW,
                             stale_seconds: float = 86400.0) -> DataFrame:
     return SC.resolve_features(
-        _stored(spark, data_dir), _keys(spark, data_dir), _online(spark, data_dir), now, stale_seconds, strict=True
+        _history(spark, data_dir), _keys(spark, data_dir), _online(spark, data_dir), now, stale_seconds, strict=True
     )
 
 
@@ -320,19 +328,19 @@ def route_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_overrides(spark: SparkSession, data_dir: str, now: str | datetime = DEFAULT_NOW) -> DataFrame:
     req = load_table(spark, data_dir, "score_requests")
     resolved = SC.resolve_features(
-        _stored(spark, data_dir), req, _online(spark, data_dir), now, time_col="decision_time"
+        _history(spark, data_dir), req, _online(spark, data_dir), now, time_col="decision_time"
     )
     return SC.apply_overrides(resolved, NAMES).select("request_id", *NAMES, "overridden")
 
 
 def batch_score(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
     model = _production_row(spark, data_dir) if model_version is None else M.model_row(_registry(spark, data_dir), model_version)
-    return SC.batch_score(_stored(spark, data_dir), _keys(spark, data_dir), model)
+    return SC.batch_score(_history(spark, data_dir), _keys(spark, data_dir), model)
 
 
 def score_and_store_predictions(spark: SparkSession, data_dir: str, job_id: str | None = None,
                                 model_version: str | None = None) -> DataFrame:
-    stored = _stored(spark, data_dir)
+    stored = _history(spark, data_dir)
     model = _production_row(spark, data_dir) if model_version is None else M.model_row(_registry(spark, data_dir), model_version)
     preds = PredictionStore(spark, workspace(spark, "predictions"))
     _, run = PL.score_and_store(preds, stored, _grid_keys(stored), model, job_id, midnights=True)
@@ -342,13 +350,13 @@ def score_and_store_predictions(spark: SparkSession, data_dir: str, job_id: str
 def serving_path_score(spark: SparkSession, data_dir: str, model_version: str | None = None,
                        now: str | datetime = DEFAULT_NOW) -> DataFrame:
     model = _production_row(spark, data_dir) if model_version is None else M.model_row(_registry(spark, data_dir), model_version)
-    return SC.serving_path_score(_stored(spark, data_dir), _keys(spark, data_dir), _online(spark, data_dir), model, now)
+    return SC.serving_path_score(_history(spark, data_dir), _keys(spark, data_dir), _online(spark, data_dir), model, now)
 
 
 def score_requests(spark: SparkSession, data_dir: str, now: str | datetime = DEFAULT_NOW) -> DataFrame:
     prod = M.production_version(_promotions(spark, data_dir), _registry(spark, data_dir))
     return SC.score_requests(
-        _stored(spark, data_dir),
+        _history(spark, data_dir),
         load_table(spark, data_dir, "score_requests"),
         _online(spark, data_dir),
         _registry(spark, data_dir),
@@ -387,14 +395,14 @@ def batch_serving_consistency(spark: SparkSession, data_dir: str, job_id: str =
         raise ValueError(f"run {job_id!r} must have exactly one model version")
     model = M.model_row(_registry(spark, data_dir), version_rows[0]["model_version"])
     keys = batch.select("entity_id", "as_of_ts").distinct()
-    online = SC.serving_path_score(_stored(spark, data_dir), keys, _online(spark, data_dir), model, now)
+    online = SC.serving_path_score(_history(spark, data_dir), keys, _online(spark, data_dir), model, now)
     return PL.batch_serving_report(batch, online).select(*_REPORT9)
 
 
 def score_then_check_consistency(spark: SparkSession, data_dir: str, now: str | datetime = DEFAULT_NOW) -> DataFrame:
     """Store a batch run over the decision keys, re-score them through the serving
     path and report agreement."""
-    stored = _stored(spark, data_dir)
+    stored = _history(spark, data_dir)
     keys = _keys(spark, data_dir)
     model = _production_row(spark, data_dir)
     preds = PredictionStore(spark, workspace(spark, "predictions"))
@@ -488,7 +496,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labeled(spark, d):
     """The daily grid's labelled rows; features are computed for these alone, as the join drops all others."""
-    stored, labels = _stored(spark, d), _labels(spark, d)
+    stored, labels = _history(spark, d), _labels(spark, d)
     keys = FT.entity_time_grid(stored, FT.default_daily_times(), among=labels)
     return TR.attach_labels(FT.point_in_time_features(stored, keys, midnights=True), labels)
 
@@ -507,7 +515,7 @@ def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_manifest(spark: SparkSession, data_dir: str, dataset_version: str = "ds-default") -> DataFrame:
     """Manifest of the labelled dataset built on a freshly materialised snapshot."""
-    stored = _stored(spark, data_dir)
+    stored = _history(spark, data_dir)
     offline = OfflineStore(spark, workspace(spark, "offline"))
     _, snap = PL.materialize_snapshot(offline, stored, _grid_keys(stored), midnights=True)
     split = TR.time_split(TR.attach_labels(snap, _labels(spark, data_dir)))
@@ -565,12 +573,13 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, cutoffs: Sequence[
 def outcome_training_set(spark: SparkSession, data_dir: str, outcome_type: str = "purchase", horizon: timedelta = timedelta(days=7),
                          observed_until: str | datetime = NIGHTLY_AS_OF) -> DataFrame:
     """Daily features labelled by whether a purchase follows, split by time without overlap."""
-    return OUT.outcome_training_set(_stored(spark, data_dir), FT.default_daily_times(), outcome_type, horizon, observed_until)
+    return OUT.outcome_training_set(_history(spark, data_dir), FT.default_daily_times(), outcome_type, horizon, observed_until)
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and feature, how many values serving could not have known because events arrived late."""
-    return SK.training_serving_skew(_stored(spark, data_dir), FT.default_daily_times())
+    events = _history(spark, data_dir, ("entity_id", "event_type", "occurred_at", "ingested_at", "value"))
+    return SK.training_serving_skew(events, FT.default_daily_times())
 
 
 def tune_model(spark: SparkSession, data_dir: str, strengths: Sequence[float] = (0.01, 1.0, 100.0), history_days: Sequence[int] = (14, 28, 60)) -> DataFrame:

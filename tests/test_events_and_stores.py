@@ -5,6 +5,7 @@ import pytest
 from helpers import event, raw_events, ts
 
 from chronofeat.operators import events as E
+from chronofeat.plans import jobs
 from chronofeat.sources.event_store import EventStore
 from chronofeat.sources.stores import JobExistsError, OfflineStore, OnlineStore, UnknownJobError, upsert_latest
 from chronofeat.functions.featureset import DEFAULT_FEATURE_SET, FEATURE_NAMES
@@ -215,3 +216,16 @@ def test_metrics_log_without_records_has_all_fields(spark):
     log = MetricsLog(spark, fresh("metrics"))
     log.append(none.withColumnRenamed("materialization_job_id", "period"), T0)
     assert log.read_all().select("period", "accuracy", "precision", "recall", "n", "n_unscored", "logged_at").count() == 0
+
+
+def test_stored_events_sorts_its_rows_once(spark):
+    rows = E.stored_events(raw_events(spark, [event("x", "e", "click", T0, 2.0), event("x", "e", "click", T0, 1.0), event(None, "e", "click", T0)]))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert [(r["event_id"], r["value"]) for r in rows.collect()] == [("x", 1.0)]
+
+
+def test_jobs_that_read_events_repeatedly_validate_the_feed_once(spark, tmp_path):
+    raw_events(spark, [event("x", "e", "click", T0, 1.0), event("y", "e", "click", ts("2024-01-02 12:00:00"), 3.0)]).write.parquet(f"{tmp_path}/entity_events.parquet")
+    latest = jobs.latest_features(spark, str(tmp_path))
+    assert not [f for f in latest.inputFiles() if "entity_events" in f]
+    assert [(r["entity_id"], r["count_clicks_7d"]) for r in latest.collect()] == [("e", 2.0)]
