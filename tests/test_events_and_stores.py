@@ -224,6 +224,17 @@ def test_stored_events_sorts_its_rows_once(spark):
     assert [(r["event_id"], r["value"]) for r in rows.collect()] == [("x", 1.0)]
 
 
+def test_a_load_keeps_each_payload_once_while_it_is_stored(spark, monkeypatch):
+    kept = []
+    quarantine = EventStore._write_quarantine
+    monkeypatch.setattr(EventStore, "_write_quarantine", lambda self, rows, *a: (kept.extend(rows.collect()), quarantine(self, rows, *a)))
+    store = EventStore(spark, fresh("kept"))
+    # made-up malformed payload for the test
+    store.append(raw_events(spark, [event("ok", "e", "click", T0, 1.0), event("bad", "e", "click", T0, payload="not json")]))
+    assert {r["event_id"]: (r["payload"], r["_payload_json"]) for r in kept} == {"ok": (None, '{"value":1}'), "bad": ("not json", None)}
+    assert [r["payload"] for r in store.read_quarantine().collect()] == ["not json"]
+
+
 def test_jobs_that_read_events_repeatedly_validate_the_feed_once(spark, tmp_path):
     raw_events(spark, [event("x", "e", "click", T0, 1.0), event("y", "e", "click", ts("2024-01-02 12:00:00"), 3.0)]).write.parquet(f"{tmp_path}/entity_events.parquet")
     latest = jobs.latest_features(spark, str(tmp_path))
